@@ -33,20 +33,31 @@ def _negated(previous: Column) -> Column:
     return F.coalesce(previous.isin(*NEGATORS), F.lit(False))
 
 
-def lexicon_score(text: ColumnOrName, weights: Column) -> Column:
-    """Sum of signed token weights, as BIGINT; NULL when the text is NULL.
+def _previous_tokens(toks: Column) -> Column:
+    # The token before each token: an empty string first, then the tokens
+    # themselves; zip_with pairs element i of both arrays.
+    return F.concat(F.array(F.lit("")), toks)
+
+
+def token_score(toks: ColumnOrName, weights: Column) -> Column:
+    """Sum of signed weights of a token array, as BIGINT; NULL for NULL.
 
     ``weights`` is a ``map<string,int>`` column, normally a literal built from
-    a small lexicon (see ``rentalytics.operators.sentiment``)."""
-    toks = tokens(text)
-    signed = F.transform(
-        toks,
-        lambda t, i: F.coalesce(F.try_element_at(weights, t), F.lit(0)).cast("bigint")
-        * F.when(_negated(F.get(toks, i - 1)), F.lit(-1)).otherwise(F.lit(1)),
-    )
+    a small lexicon (see ``rentalytics.operators.sentiment``).  Each token is
+    looked up once, paired with its predecessor by ``zip_with``."""
+    arr = _col(toks)
+    signed = F.zip_with(
+        arr, _previous_tokens(arr),
+        lambda t, prev: F.coalesce(F.try_element_at(weights, t), F.lit(0)).cast("bigint")
+        * F.when(_negated(prev), F.lit(-1)).otherwise(F.lit(1)))
     return F.aggregate(signed, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 
 
+def lexicon_score(text: ColumnOrName, weights: Column) -> Column:
+    """Lexicon score of a text column (see ``token_score``)."""
+    return token_score(tokens(text), weights)
+
+
 def label_from_score(score: ColumnOrName) -> Column:
     """``positive`` above zero, ``negative`` below, ``neutral`` at zero; NULL
     stays NULL."""
@@ -60,7 +71,6 @@ def token_pairs(text: ColumnOrName) -> Column:
     """Array of ``struct(word, negated)`` for every token of the text; used to
     score against a lexicon too large to inline, by joining exploded tokens."""
     toks = tokens(text)
-    return F.transform(
-        toks,
-        lambda t, i: F.struct(t.alias("word"), _negated(F.get(toks, i - 1)).alias("negated")),
-    )
+    pairs = F.zip_with(toks, _previous_tokens(toks),
+                       lambda t, prev: F.struct(t.alias("word"), _negated(prev).alias("negated")))
+    return F.filter(pairs, lambda p: p["word"].isNotNull())

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentalytics.functions.sentiment import label_from_score, lexicon_score, token_pairs
+from rentalytics.functions.sentiment import label_from_score, token_pairs, token_score, tokens
 from rentalytics.operators.reviews import review_month
 
-# Largest lexicon scored through an inline map literal.
-MAX_INLINE_WORDS = 50_000
+# Largest lexicon scored through an inline map literal; a map lookup scans
+# the keys, so larger lexicons are joined instead.
+MAX_INLINE_WORDS = 2_000
 
 
 def lexicon_map(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Column | None:
@@ -44,18 +45,34 @@ def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str,
         "_score", F.when(F.col(text_col).isNotNull(), F.coalesce("_score", F.lit(0))))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the scan
+    yields fewer partitions than the session has cores (small input stored in
+    few row groups).  Inputs large enough to fill the cluster already have
+    that many splits and are returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments",
                   key: str = "id", max_inline_words: int = MAX_INLINE_WORDS) -> DataFrame:
     """``reviews`` with a ``sentiment`` column: ``positive``, ``neutral`` or
     ``negative`` by the sign of the lexicon score; NULL text gives NULL.
 
-    ``key`` is only used for a lexicon too large to inline: rows equal in
-    ``key`` must carry the same text (exact repeats)."""
+    Tokens, score and label are separate projections so that each comment is
+    tokenized and scored once.  ``key`` is only used for a lexicon too large
+    to inline: rows equal in ``key`` must carry the same text (exact
+    repeats)."""
     weights = lexicon_map(lexicon, max_inline_words)
     cols = reviews.columns
-    if weights is not None:
-        return reviews.withColumn("sentiment", label_from_score(lexicon_score(text_col, weights)))
-    scored = _scored_by_join(reviews, lexicon, text_col, key)
+    if weights is None:
+        scored = _scored_by_join(reviews, lexicon, text_col, key)
+    else:
+        scored = (spread_for_cpu(reviews)
+                  .withColumn("_tokens", tokens(text_col))
+                  .withColumn("_score", token_score("_tokens", weights)))
     return scored.select(*cols, label_from_score("_score").alias("sentiment"))
 
 
