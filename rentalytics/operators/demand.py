@@ -9,7 +9,9 @@ keep them.
 One multi-unit listing can hold a large share of all calendar rows, so every
 operator that joins the calendar to the listings first aggregates the
 calendar per listing (map-side partial aggregation collapses the hot key),
-and joins the small per-listing result instead of the raw rows.
+and joins the small per-listing result instead of the raw rows.  Listing ids
+are unique, so the known-listing test is an inner join with the ids: Catalyst
+would push a semi-join below the aggregate and shuffle the raw rows instead.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def _busiest_month(nights: DataFrame, listings: DataFrame) -> DataFrame:
     per_listing = (nights.where(F.col("date").isNotNull())
                    .groupBy("listing_id", F.month("date").alias("month_number"))
                    .agg(F.count(F.lit(1)).alias("nights")))
-    per_month = (per_listing.join(_listing_ids(listings), "listing_id", "left_semi")
+    per_month = (per_listing.join(_listing_ids(listings), "listing_id", "inner")
                  .groupBy("month_number")
                  .agg(F.sum("nights").alias("count")))
     top = per_month.orderBy(F.desc("count"), F.asc("month_number")).limit(1)
@@ -71,7 +73,7 @@ def days_since_last_booking(calendar: DataFrame, listings: DataFrame) -> DataFra
     rows in one task."""
     booked = _booked(calendar).select("listing_id", "date")
     latest = (booked.groupBy("listing_id").agg(F.max("date").alias("max_date"))
-              .join(_listing_ids(listings), "listing_id", "left_semi"))
+              .join(_listing_ids(listings), "listing_id", "inner"))
     return (booked.join(latest, "listing_id", "inner")
             .select("listing_id", "date", "max_date",
                     F.datediff("max_date", "date").alias("days_since_last_booking")))
