@@ -85,18 +85,21 @@ def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 def sentiment_by_property_type(reviews: DataFrame, listings: DataFrame,
                                lexicon: DataFrame) -> DataFrame:
     """Positive, neutral and negative review rows of known listings per
-    property type; reviews without a label are left out.  Labels are counted
-    per listing first, so the join sees one row per listing."""
+    property type; reviews without a label are left out, and a type appears
+    only when one of its reviews has a label.  Labels are counted per listing
+    first, so the join sees one row per listing.  Unlabelled rows are dropped
+    by the counts themselves, not by a filter, which Catalyst would push
+    below the scoring projection and so score every comment twice."""
     label = F.col("sentiment")
-    per_listing = (score_reviews(reviews, lexicon).where(label.isNotNull())
-                   .groupBy("listing_id")
+    per_listing = (score_reviews(reviews, lexicon).groupBy("listing_id")
                    .agg(F.count_if(label == "positive").alias("p"),
                         F.count_if(label == "neutral").alias("z"),
                         F.count_if(label == "negative").alias("n")))
     types = listings.select(F.col("id").alias("listing_id"), "property_type")
     return (per_listing.join(types, "listing_id", "inner").groupBy("property_type")
             .agg(F.sum("p").alias("positive"), F.sum("z").alias("neutral"),
-                 F.sum("n").alias("negative")))
+                 F.sum("n").alias("negative"))
+            .where(F.col("positive") + F.col("neutral") + F.col("negative") > 0))
 
 
 def monthly_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
