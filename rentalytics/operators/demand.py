@@ -145,3 +145,17 @@ def property_type_popularity(calendar: DataFrame, listings: DataFrame) -> DataFr
     largest first.  Despite the name it is not limited to booked nights."""
     return (_nights_per_type(calendar, listings, "booking_count")
             .orderBy(F.desc("booking_count"), F.asc_nulls_first("property_type")))
+
+
+def occupancy_by_month(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Share of calendar nights that are booked, per property type and month
+    number (years pooled), over known listings: ``nights``, ``booked_nights``
+    and ``occupancy`` = booked / nights.  Rows without a date are left out.
+    Nights are counted per listing and month before the join."""
+    per_listing = (calendar.where(F.col("date").isNotNull())
+                   .groupBy("listing_id", F.month("date").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("available")).alias("b")))
+    return (per_listing.join(_listing_types(listings), "listing_id", "inner")
+            .groupBy("property_type", "month")
+            .agg(F.sum("n").alias("nights"), F.sum("b").alias("booked_nights"))
+            .withColumn("occupancy", F.col("booked_nights") / F.col("nights")))

@@ -56,3 +56,20 @@ def review_volume_pivot(reviews: DataFrame, listings: DataFrame,
     return (listings.join(reviewed, "id", "left_semi").groupBy("property_type")
             .agg(F.count_if(below).alias(f"less_than_{threshold}"),
                  F.count_if(~F.coalesce(below, F.lit(False))).alias(f"greater_than_{threshold}")))
+
+
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews with exact repeats removed: one row per review id (rows equal
+    in id are copies, so which copy is kept does not matter).  The shuffle is
+    on the review id, which has no hot key."""
+    return reviews.dropDuplicates(["id"])
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: review rows (repeats counted) and distinct listings
+    reviewed.  Counted per (reviewer, listing) first, so one very frequent
+    reviewer is reduced by map-side aggregation at both levels."""
+    pairs = reviews.groupBy("reviewer_id", "listing_id").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.groupBy("reviewer_id")
+            .agg(F.sum("n").alias("review_rows"),
+                 F.count(F.lit(1)).alias("listings_reviewed")))

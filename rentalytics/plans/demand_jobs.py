@@ -116,3 +116,14 @@ def property_type_popularity(spark: SparkSession, root: str) -> DataFrame:
 PROPERTY_TYPE_POPULARITY_SQL = WITH_CLEAN_TABLES + """
 SELECT L.property_type, count(*)::BIGINT AS booking_count
 FROM C JOIN L ON C.listing_id = L.id GROUP BY 1"""
+
+
+def occupancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return demand.occupancy_by_month(inputs.calendar(spark, root), inputs.listings(spark, root))
+
+
+OCCUPANCY_BY_MONTH_SQL = WITH_CLEAN_TABLES + """
+SELECT L.property_type, month(C.date)::INTEGER AS month, count(*)::BIGINT AS nights,
+  count_if(NOT C.available)::BIGINT AS booked_nights,
+  count_if(NOT C.available) / count(*) AS occupancy
+FROM C JOIN L ON C.listing_id = L.id WHERE C.date IS NOT NULL GROUP BY 1, 2"""

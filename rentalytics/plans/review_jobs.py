@@ -106,3 +106,20 @@ SELECT L.property_type, count(*)::BIGINT AS listings,
   count_if(L.host_is_superhost)::BIGINT AS superhost_listings, avg(L.price) AS average_price,
   coalesce(sum(B.n), 0)::BIGINT AS booked_nights, coalesce(sum(V.n), 0)::BIGINT AS review_rows
 FROM L LEFT JOIN B ON B.listing_id = L.id LEFT JOIN V ON V.listing_id = L.id GROUP BY 1"""
+
+
+def distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.distinct_reviews(inputs.reviews(spark, root))
+
+
+DISTINCT_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
+
+
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.reviewer_activity(inputs.reviews(spark, root))
+
+
+REVIEWER_ACTIVITY_SQL = """
+SELECT reviewer_id, count(*)::BIGINT AS review_rows,
+  count(DISTINCT listing_id)::BIGINT AS listings_reviewed
+FROM reviews GROUP BY 1"""
