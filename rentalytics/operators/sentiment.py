@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.functions.sentiment import label_from_score, token_pairs, token_score, tokens
+from rentalytics.operators.layout import spread_for_cpu
 from rentalytics.operators.reviews import review_month
 
 # Largest lexicon scored through an inline map literal; a map lookup scans
@@ -45,17 +46,6 @@ def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str,
         "_score", F.when(F.col(text_col).isNotNull(), F.coalesce("_score", F.lit(0))))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the scan
-    yields fewer partitions than the session has cores (small input stored in
-    few row groups).  Inputs large enough to fill the cluster already have
-    that many splits and are returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments",
                   key: str = "id", max_inline_words: int = MAX_INLINE_WORDS) -> DataFrame:
     """``reviews`` with a ``sentiment`` column: ``positive``, ``neutral`` or

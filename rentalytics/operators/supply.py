@@ -20,6 +20,9 @@ DEFAULT_CITY = "Boston"
 # listing without a room type.
 ROOM_TYPES = (None, "Entire home/apt", "Private room", "Shared room")
 
+# Most room types the pivot discovers from the data (Spark's own pivot cap).
+MAX_PIVOT_VALUES = 10_000
+
 
 def _in_city(listings: DataFrame, city: str | None) -> DataFrame:
     return listings if city is None else listings.where(F.col("city") == F.lit(city))
@@ -60,16 +63,34 @@ def room_type_column(room_type: str | None) -> str:
     return re.sub(r"[^0-9a-z]+", "_", room_type.lower()).strip("_")
 
 
+def discover_room_types(listings: DataFrame) -> list[str | None]:
+    """Distinct room types in the data, NULL first, then sorted; at most
+    ``MAX_PIVOT_VALUES`` of them are brought to the driver."""
+    found = (listings.select("room_type").distinct()
+             .limit(MAX_PIVOT_VALUES + 1).collect())
+    if len(found) > MAX_PIVOT_VALUES:
+        raise ValueError(f"more than {MAX_PIVOT_VALUES} room types; pass room_types")
+    values = [r["room_type"] for r in found]
+    return sorted(values, key=lambda v: (v is not None, v or ""))
+
+
 def room_type_pivot(listings: DataFrame, city: str | None = DEFAULT_CITY,
-                    room_types: Sequence[str | None] = ROOM_TYPES) -> DataFrame:
+                    room_types: Sequence[str | None] | None = ROOM_TYPES) -> DataFrame:
     """Listings per property type with one count column per room type (see
     ``room_type_column``); empty cells are 0.  Listings with a room type not
     in ``room_types`` count in no column but still create their type's row.
-    The columns are fixed by ``room_types``, so no job discovers them."""
+    With the default list no job discovers the columns; ``room_types=None``
+    discovers them from the data first, as a value-less pivot would."""
+    rows = _in_city(listings, city)
+    if room_types is None:
+        room_types = discover_room_types(rows)
+    names = [room_type_column(rt) for rt in room_types]
+    if len(set(names)) != len(names):
+        raise ValueError(f"room types give clashing column names: {names}")
     room = F.col("room_type")
-    counts = [F.count_if(room.isNull() if rt is None else room == F.lit(rt))
-              .alias(room_type_column(rt)) for rt in room_types]
-    return _in_city(listings, city).groupBy("property_type").agg(*counts)
+    counts = [F.count_if(room.isNull() if rt is None else room == F.lit(rt)).alias(name)
+              for rt, name in zip(room_types, names)]
+    return rows.groupBy("property_type").agg(*counts)
 
 
 def property_type_counts(listings: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:

@@ -3,13 +3,16 @@ folders that the analyses read back.
 
 ``typed`` writes the typed clean listings and calendar with a fixed file
 count per table; ``text`` writes the text-profile tables with one file per
-partition.  Reviews are copied unchanged in both.  The three writes are
+partition (spread over all cores when the input has fewer partitions, so
+the unsplittable multi-line files can be read back in parallel).  Reviews are copied unchanged in both.  The three writes are
 independent plans with no shuffle, apart from the repartition that fixes the
 file count.  Listings removed by cleaning keep their calendar and review rows.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.operators.cleaning import (
@@ -18,6 +21,7 @@ from rentalytics.operators.cleaning import (
     clean_listings,
     clean_listings_text,
 )
+from rentalytics.operators.layout import spread_for_cpu
 from rentalytics.schemas import (
     CLEAN_CALENDAR_TYPES,
     CLEAN_LISTINGS_TYPES,
@@ -47,13 +51,19 @@ def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame |
     if reviews is not None:
         tables["reviews"] = reviews
     base = dst.rstrip("/")
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{base}/{name}"
+    paths = {name: f"{base}/{name}" for name in tables}
+
+    def write(name: str) -> None:
         if profile == "typed" and num_files is not None:
-            write_csv_compacted(df, paths[name], num_files)
+            write_csv_compacted(tables[name], paths[name], num_files)
         else:
-            write_csv(df, paths[name])
+            write_csv(spread_for_cpu(tables[name]), paths[name])
+
+    # The tables are independent plans; submitting them from threads lets
+    # Spark run them as concurrent jobs instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     return paths
 
 

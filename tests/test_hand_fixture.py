@@ -168,3 +168,11 @@ def test_profiles(t):
                for r in profiles.property_type_profile(L, C, R).collect()}
     assert profile["Apartment"] == (4, 2, (4999 + 5000 + 9999 + 20000) / 4, 3, 3)
     assert profile["Loft"] == (1, 1, None, 4, 0)
+
+
+def test_room_type_pivot_discovers_columns(t):
+    L, C, R, X = t
+    df = supply.room_type_pivot(L, room_types=None)
+    assert df.columns == ["property_type", "room_null", "entire_home_apt", "private_room",
+                          "shared_room"]
+    assert rows(df) == rows(supply.room_type_pivot(L))
