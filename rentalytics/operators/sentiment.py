@@ -4,7 +4,9 @@ The lexicon is a (word, weight) table.  A lexicon of bounded size is turned
 into one map literal and every comment is scored by a projection: no shuffle,
 no Python worker.  Beyond ``MAX_INLINE_WORDS`` the lexicon is not brought to
 the driver; comments are then exploded into tokens and joined to the lexicon
-table, and the signed weights are summed back per review key.
+table (Spark broadcasts it only when its measured size allows), and the
+signed weights of the matching tokens are summed per review key and joined
+back to the reviews.
 """
 
 from __future__ import annotations
@@ -36,8 +38,9 @@ def lexicon_map(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Column
 
 def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str,
                     key: str) -> DataFrame:
-    texts = reviews.select(key, text_col).dropDuplicates([key])
-    words = (texts.select(key, F.explode(token_pairs(text_col)).alias("t"))
+    # Exact repeats of a review add the same score again, which never
+    # changes its sign, so the texts need no de-duplicating shuffle.
+    words = (reviews.select(key, F.explode(token_pairs(text_col)).alias("t"))
              .select(key, F.col("t.word").alias("word"), F.col("t.negated").alias("negated")))
     hits = words.join(lexicon.select("word", "weight"), "word", "inner")
     signed = F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight")).cast("bigint")

@@ -72,3 +72,18 @@ def test_cleaning_job_folders_read_back(spark, odd):
     expected = clean_listings(raw["listings"])
     assert listings.exceptAll(expected).count() == 0
     assert expected.exceptAll(listings).count() == 0
+
+
+def test_text_profile_folders_read_back(spark, odd):
+    from rentalytics.operators.cleaning import clean_calendar_text, clean_listings_text
+
+    raw = {t: spark.read.parquet(os.path.join(odd, f"{t}.parquet"))
+           for t in ("listings", "calendar", "reviews")}
+    dst = tempfile.mkdtemp(prefix="clean-text-")
+    clean_dataset(raw["listings"], raw["calendar"], raw["reviews"], dst, "text", None)
+    listings, calendar, reviews = read_clean_dataset(spark, dst, "text")
+    for got, want in ((listings, clean_listings_text(raw["listings"])),
+                      (calendar, clean_calendar_text(raw["calendar"])),
+                      (reviews, raw["reviews"])):
+        assert got.dtypes == want.dtypes
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
