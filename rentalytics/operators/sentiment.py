@@ -50,15 +50,18 @@ def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str,
 
 
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments",
-                  key: str = "id", max_inline_words: int = MAX_INLINE_WORDS) -> DataFrame:
+                  key: str = "id", max_inline_words: int = MAX_INLINE_WORDS,
+                  weights: Column | None = None) -> DataFrame:
     """``reviews`` with a ``sentiment`` column: ``positive``, ``neutral`` or
     ``negative`` by the sign of the lexicon score; NULL text gives NULL.
 
     Tokens, score and label are separate projections so that each comment is
     tokenized and scored once.  ``key`` is only used for a lexicon too large
     to inline: rows equal in ``key`` must carry the same text (exact
-    repeats)."""
-    weights = lexicon_map(lexicon, max_inline_words)
+    repeats).  ``weights``, when given, is the lexicon's ``lexicon_map`` built
+    once by the caller (a stream scoring many micro-batches)."""
+    if weights is None:
+        weights = lexicon_map(lexicon, max_inline_words)
     cols = reviews.columns
     if weights is None:
         scored = _scored_by_join(reviews, lexicon, text_col, key)
