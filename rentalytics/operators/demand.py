@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.parsing import month_abbrev
+from rentalytics.operators.layout import HOT_KEYS, split_hot_join
 
 
 def _booked(calendar: DataFrame) -> DataFrame:
@@ -64,17 +65,20 @@ def busiest_calendar_month(calendar: DataFrame, listings: DataFrame) -> DataFram
     return _busiest_month(calendar, listings)
 
 
-def days_since_last_booking(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+def days_since_last_booking(calendar: DataFrame, listings: DataFrame,
+                            hot_keys: int = HOT_KEYS) -> DataFrame:
     """For every booked night of a known listing: its date, the listing's
     latest booked date ``max_date`` and the whole days between them.  This is
     the gap to the last booking in the data, not vacancy up to a current
-    date.  The per-listing maximum is computed by aggregation (skew-safe) and
-    joined back, rather than by a window that would sort a hot listing's
-    rows in one task."""
+    date.  The per-listing maximum is computed by aggregation (skew-safe)
+    rather than by a window, and joined back to the nights with
+    ``split_hot_join``: the multi-unit listing's nights are joined map-side,
+    the rest by a shuffle in which no listing dominates a task."""
     booked = _booked(calendar).select("listing_id", "date")
-    latest = (booked.groupBy("listing_id").agg(F.max("date").alias("max_date"))
+    latest = (booked.groupBy("listing_id")
+              .agg(F.max("date").alias("max_date"), F.count(F.lit(1)).alias("nights"))
               .join(_listing_ids(listings), "listing_id", "inner"))
-    return (booked.join(latest, "listing_id", "inner")
+    return (split_hot_join(booked, latest, "listing_id", "nights", hot_keys)
             .select("listing_id", "date", "max_date",
                     F.datediff("max_date", "date").alias("days_since_last_booking")))
 

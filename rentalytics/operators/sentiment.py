@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.functions.sentiment import label_from_score, token_pairs, token_score, tokens
-from rentalytics.operators.layout import spread_for_cpu
+from rentalytics.operators.layout import split_hot_join, spread_for_cpu
 from rentalytics.operators.reviews import review_month
 
 # Largest lexicon scored through an inline map literal; a map lookup scans
@@ -39,13 +39,17 @@ def lexicon_map(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Column
 def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str,
                     key: str) -> DataFrame:
     # Exact repeats of a review add the same score again, which never
-    # changes its sign, so the texts need no de-duplicating shuffle.
+    # changes its sign, so the texts need no de-duplicating shuffle.  The
+    # scores go back to the rows through split_hot_join, because one review
+    # repeated many times would otherwise put all its copies in one task.
     words = (reviews.select(key, F.explode(token_pairs(text_col)).alias("t"))
              .select(key, F.col("t.word").alias("word"), F.col("t.negated").alias("negated")))
     hits = words.join(lexicon.select("word", "weight"), "word", "inner")
     signed = F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight")).cast("bigint")
     scores = hits.groupBy(key).agg(F.sum(signed).alias("_score"))
-    return reviews.join(scores, key, "left").withColumn(
+    copies = reviews.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = copies.join(scores, key, "left")
+    return split_hot_join(reviews, per_key, key, "_copies").withColumn(
         "_score", F.when(F.col(text_col).isNotNull(), F.coalesce("_score", F.lit(0))))
 
 
