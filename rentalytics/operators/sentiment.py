@@ -61,8 +61,8 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comme
 
     Tokens, score and label are separate projections so that each comment is
     tokenized and scored once.  ``key`` is only used for a lexicon too large
-    to inline: rows equal in ``key`` must carry the same text (exact
-    repeats).  ``weights``, when given, is the lexicon's ``lexicon_map`` built
+    to inline: it must never be NULL, and rows equal in ``key`` must carry
+    the same text (exact repeats).  ``weights``, when given, is the lexicon's ``lexicon_map`` built
     once by the caller (a stream scoring many micro-batches)."""
     if weights is None:
         weights = lexicon_map(lexicon, max_inline_words)
