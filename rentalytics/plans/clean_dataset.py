@@ -35,10 +35,12 @@ PROFILES = ("typed", "text")
 
 
 def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame | None,
-                  dst: str, profile: str = "typed", num_files: int | None = 1) -> dict[str, str]:
+                  dst: str, profile: str = "typed", num_files: int | None = 1,
+                  mode: str = "errorifexists") -> dict[str, str]:
     """Clean the raw tables and write ``listings``, ``calendar`` and
-    ``reviews`` folders under ``dst``, replacing earlier output; reviews are
-    skipped when None.  With ``num_files`` None every table keeps one file per
+    ``reviews`` folders under ``dst``; reviews are skipped when None.  With
+    ``mode="overwrite"`` earlier output in those folders is replaced, at the
+    caller's request; by default an existing folder is an error.  With ``num_files`` None every table keeps one file per
     partition; the typed profile defaults to one file per table.  Returns the
     folder of each table."""
     if profile not in PROFILES:
@@ -55,9 +57,9 @@ def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame |
 
     def write(name: str) -> None:
         if profile == "typed" and num_files is not None:
-            write_csv_compacted(tables[name], paths[name], num_files)
+            write_csv_compacted(tables[name], paths[name], num_files, mode)
         else:
-            write_csv(spread_for_cpu(tables[name]), paths[name])
+            write_csv(spread_for_cpu(tables[name]), paths[name], mode)
 
     # The tables are independent plans; submitting them from threads lets
     # Spark run them as concurrent jobs instead of one after another.

@@ -93,17 +93,19 @@ def read_raw_reviews(spark: SparkSession, path: str, sep: str = "\t") -> DataFra
     return read_delimited(spark, path, sep, RAW_REVIEWS_TYPES)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as comma-separated files with a header line in every
-    file, replacing earlier output at ``path``.  One file per partition, so
-    the write is as parallel as the data."""
+    file, one file per partition, so the write is as parallel as the data.
+    An existing ``path`` is an error unless the caller asks Spark to replace
+    its content with ``mode="overwrite"``; the writer removes nothing on its
+    own."""
     (df.write.mode(mode)
      .options(**_COMMON, sep=",", nullValue="", quoteAll=False)
      .csv(path))
 
 
 def write_csv_compacted(df: DataFrame, path: str, num_files: int = 1,
-                        mode: str = "overwrite") -> None:
+                        mode: str = "errorifexists") -> None:
     """``write_csv`` with exactly ``num_files`` data files.  ``repartition``
     (not ``coalesce``) keeps the upstream stages fully parallel; only the
     final write runs in ``num_files`` tasks."""

@@ -3,6 +3,7 @@ monthly review counts and sentiment labelling."""
 
 from rentalytics.streaming.jobs import (
     latest_per_key,
+    read_appended,
     read_batches,
     start_bookings_per_listing,
     start_clean_calendar,
@@ -12,6 +13,7 @@ from rentalytics.streaming.jobs import (
 
 __all__ = [
     "latest_per_key",
+    "read_appended",
     "read_batches",
     "start_bookings_per_listing",
     "start_clean_calendar",

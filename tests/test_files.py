@@ -22,8 +22,9 @@ SCHEMA = "id BIGINT, a STRING, b STRING"
 def test_clean_csv_round_trip_is_lossless(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     df = spark.createDataFrame(NASTY, SCHEMA).repartition(3)
-    text_files.write_csv(spark.createDataFrame([(9, "old", "old")], SCHEMA), folder)
-    text_files.write_csv(df, folder)
+    text_files.write_csv(spark.createDataFrame([(9, "old", "old")], SCHEMA), folder,
+                         mode="overwrite")
+    text_files.write_csv(df, folder, mode="overwrite")
     back = text_files.read_clean_csv(spark, folder, {"id": "bigint"})
     assert back.dtypes == df.dtypes
     assert sorted(tuple(r) for r in back.collect()) == sorted(NASTY)
@@ -32,10 +33,23 @@ def test_clean_csv_round_trip_is_lossless(spark):
             assert fh.readline() == "id,a,b\n"
 
 
+def test_existing_folder_is_kept_unless_replacing_is_asked(spark):
+    folder = tempfile.mkdtemp(prefix="csv-") + "/out"
+    text_files.write_csv(spark.createDataFrame([(9, "old", "old")], SCHEMA), folder)
+    try:
+        text_files.write_csv(spark.createDataFrame(NASTY, SCHEMA), folder)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    back = text_files.read_clean_csv(spark, folder, {"id": "bigint"})
+    assert [tuple(r) for r in back.collect()] == [(9, "old", "old")]
+
+
 def test_compacted_sink_file_count(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     df = spark.createDataFrame(NASTY, SCHEMA).repartition(4)
-    text_files.write_csv_compacted(df, folder, 2)
+    text_files.write_csv_compacted(df, folder, 2, mode="overwrite")
     assert len(glob.glob(os.path.join(folder, "part-*"))) == 2
     back = text_files.read_clean_csv(spark, folder, {"id": "bigint"})
     assert sorted(tuple(r) for r in back.collect()) == sorted(NASTY)
@@ -59,8 +73,11 @@ def test_raw_tsv_binds_by_header_and_passes_unknown_columns(spark):
 def test_cleaning_job_folders_read_back(spark, odd):
     raw = {t: spark.read.parquet(os.path.join(odd, f"{t}.parquet"))
            for t in ("listings", "calendar", "reviews")}
-    dst = tempfile.mkdtemp(prefix="clean-")
+    dst = tempfile.mkdtemp(prefix="clean-") + "/out"
     paths = clean_dataset(raw["listings"], raw["calendar"], raw["reviews"], dst, "typed", 2)
+    # Running again over the same folder replaces the output when asked.
+    clean_dataset(raw["listings"], raw["calendar"], raw["reviews"], dst, "typed", 2,
+                  mode="overwrite")
     assert set(paths) == {"listings", "calendar", "reviews"}
     for p in paths.values():
         assert len(glob.glob(os.path.join(p, "part-*"))) == 2
@@ -79,7 +96,7 @@ def test_text_profile_folders_read_back(spark, odd):
 
     raw = {t: spark.read.parquet(os.path.join(odd, f"{t}.parquet"))
            for t in ("listings", "calendar", "reviews")}
-    dst = tempfile.mkdtemp(prefix="clean-text-")
+    dst = tempfile.mkdtemp(prefix="clean-text-") + "/out"
     clean_dataset(raw["listings"], raw["calendar"], raw["reviews"], dst, "text", None)
     listings, calendar, reviews = read_clean_dataset(spark, dst, "text")
     for got, want in ((listings, clean_listings_text(raw["listings"])),
