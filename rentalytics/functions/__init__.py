@@ -10,6 +10,8 @@ from rentalytics.functions.sentiment import (
     NEGATORS,
     label_from_score,
     lexicon_score,
+    token_pairs,
+    token_score,
     tokens,
 )
 
@@ -21,5 +23,7 @@ __all__ = [
     "NEGATORS",
     "label_from_score",
     "lexicon_score",
+    "token_pairs",
+    "token_score",
     "tokens",
 ]
