@@ -75,4 +75,5 @@ def read_clean_dataset(spark: SparkSession, dst: str, profile: str = "typed"
     profile's types restored by name."""
     if profile == "typed":
         return read_cleaned(spark, dst, CLEAN_LISTINGS_TYPES, CLEAN_CALENDAR_TYPES, REVIEWS_TYPES)
-    return read_cleaned(spark, dst, TEXT_LISTINGS_TYPES, TEXT_CALENDAR_TYPES, REVIEWS_TYPES)
+    return read_cleaned(spark, dst, TEXT_LISTINGS_TYPES, TEXT_CALENDAR_TYPES, REVIEWS_TYPES,
+                        calendar_multi_line=True)

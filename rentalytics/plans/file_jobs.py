@@ -52,7 +52,7 @@ def raw_to_property_demand(spark: SparkSession, root: str, threshold: int = 1000
     paths = clean_dataset(inputs.raw_listings(spark, root), inputs.raw_calendar(spark, root),
                           None, dst, "typed", num_files)
     listings = read_clean_csv(spark, paths["listings"], CLEAN_LISTINGS_TYPES)
-    calendar = read_clean_csv(spark, paths["calendar"], CLEAN_CALENDAR_TYPES)
+    calendar = read_clean_csv(spark, paths["calendar"], CLEAN_CALENDAR_TYPES, multi_line=False)
     return property_demand(calendar, listings, threshold)
 
 

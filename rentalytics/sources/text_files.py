@@ -112,21 +112,28 @@ def write_csv_compacted(df: DataFrame, path: str, num_files: int = 1,
     write_csv(df.repartition(num_files), path, mode)
 
 
-def read_clean_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def read_clean_csv(spark: SparkSession, path: str, types: Mapping[str, str],
+                   multi_line: bool = True) -> DataFrame:
     """Read a folder written by ``write_csv`` back, restoring ``types`` by
-    column name.  Malformed files fail the read instead of losing rows."""
-    return read_delimited(spark, path, ",", types, multi_line=True,
+    column name.  Malformed files fail the read instead of losing rows.
+    ``multi_line=False`` is for tables without text columns, whose records
+    cannot span lines: their files are then split across tasks."""
+    return read_delimited(spark, path, ",", types, multi_line=multi_line,
                           null_marker=NULL_MARKER, mode="FAILFAST")
 
 
 def read_cleaned(spark: SparkSession, root: str,
                  listings_types: Mapping[str, str] = CLEAN_LISTINGS_TYPES,
                  calendar_types: Mapping[str, str] = CLEAN_CALENDAR_TYPES,
-                 reviews_types: Mapping[str, str] = REVIEWS_TYPES
+                 reviews_types: Mapping[str, str] = REVIEWS_TYPES,
+                 calendar_multi_line: bool = False
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The clean listings, calendar and reviews folders under ``root`` as
-    written by the cleaning job, with their types restored by name."""
+    written by the cleaning job, with their types restored by name.  The
+    typed clean calendar, the largest table, has no text column, so it is
+    read line by line and split across tasks; pass ``calendar_multi_line``
+    for a calendar that keeps text."""
     base = root.rstrip("/")
     return (read_clean_csv(spark, f"{base}/listings", listings_types),
-            read_clean_csv(spark, f"{base}/calendar", calendar_types),
+            read_clean_csv(spark, f"{base}/calendar", calendar_types, calendar_multi_line),
             read_clean_csv(spark, f"{base}/reviews", reviews_types))

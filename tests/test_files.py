@@ -104,3 +104,22 @@ def test_text_profile_folders_read_back(spark, odd):
                       (reviews, raw["reviews"])):
         assert got.dtypes == want.dtypes
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_clean_calendar_reads_split_files_exactly_once(spark, odd):
+    from rentalytics.operators.cleaning import clean_calendar
+    from rentalytics.schemas import CLEAN_CALENDAR_TYPES
+
+    calendar = clean_calendar(spark.read.parquet(os.path.join(odd, "calendar.parquet")))
+    folder = tempfile.mkdtemp(prefix="cal-") + "/out"
+    text_files.write_csv_compacted(calendar, folder, 2)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = text_files.read_clean_csv(spark, folder, CLEAN_CALENDAR_TYPES, multi_line=False)
+        assert back.rdd.getNumPartitions() > 2
+        assert back.dtypes == calendar.dtypes
+        assert back.count() == calendar.count()
+        assert back.exceptAll(calendar).count() == 0 and calendar.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
