@@ -76,21 +76,26 @@ def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     return read_delimited(spark, path, "\t", types)
 
 
-def read_raw_listings(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def read_raw_listings(spark: SparkSession, path: str, sep: str = "\t",
+                      multi_line: bool = True) -> DataFrame:
     """Raw listings files: ``id`` BIGINT, ``bathrooms`` DOUBLE,
     ``number_of_reviews`` INT, every other column STRING."""
-    return read_delimited(spark, path, sep, RAW_LISTINGS_TYPES)
+    return read_delimited(spark, path, sep, RAW_LISTINGS_TYPES, multi_line)
 
 
-def read_raw_calendar(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Raw calendar files: ``listing_id`` BIGINT, every other column STRING."""
-    return read_delimited(spark, path, sep, RAW_CALENDAR_TYPES)
+def read_raw_calendar(spark: SparkSession, path: str, sep: str = "\t",
+                      multi_line: bool = True) -> DataFrame:
+    """Raw calendar files: ``listing_id`` BIGINT, every other column STRING.
+    Feeds known to have no line breaks inside fields can pass
+    ``multi_line=False``, so that large files split across tasks."""
+    return read_delimited(spark, path, sep, RAW_CALENDAR_TYPES, multi_line)
 
 
-def read_raw_reviews(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def read_raw_reviews(spark: SparkSession, path: str, sep: str = "\t",
+                     multi_line: bool = True) -> DataFrame:
     """Raw review files, multi-line quoted comments included: ``listing_id``,
     ``id`` and ``reviewer_id`` BIGINT, every other column STRING."""
-    return read_delimited(spark, path, sep, RAW_REVIEWS_TYPES)
+    return read_delimited(spark, path, sep, RAW_REVIEWS_TYPES, multi_line)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
