@@ -26,15 +26,19 @@ def split_hot_join(facts: DataFrame, per_key: DataFrame, key: str, count_col: st
     """Inner join of fact rows to a table with one row per key, safe against
     a key that holds a large share of the facts.
 
-    ``per_key`` carries ``count_col``, the number of facts of each key.  The
+    ``per_key`` has one row per key and carries ``count_col``, the number of
+    facts of each key.  The
     ``hot_keys`` keys with the most facts are broadcast (at most ``hot_keys``
     rows, a size bound by construction) and their facts joined map-side; the
     facts of all other keys are removed from the hot set map-side too and
     then shuffle-joined.  Every key left to the shuffle holds at most
     1/``hot_keys`` of all facts, so no task receives a hot key.  The output
     has the facts' columns followed by ``per_key``'s other columns."""
-    # One broadcast serves all three joins, so Spark builds it once.
-    top = F.broadcast(per_key.orderBy(F.desc(count_col)).limit(hot_keys).drop(count_col))
+    # The key breaks ties, so every evaluation of the limit (the plan may
+    # compute it more than once, and a lost executor recomputes it) picks
+    # the same keys; otherwise a tied key could be joined twice or not at all.
+    top = F.broadcast(per_key.orderBy(F.desc(count_col), F.asc(key)).limit(hot_keys)
+                      .drop(count_col))
     hot = facts.join(top, key, "inner")
     cold_keys = per_key.drop(count_col).join(top, key, "left_anti")
     cold = facts.join(top, key, "left_anti").join(cold_keys, key, "inner")

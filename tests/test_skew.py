@@ -42,3 +42,19 @@ def test_repeated_review_join_back(spark, odd):
     joined = spark_rows(score_reviews(many, lexicon, max_inline_words=0))
     inline = spark_rows(score_reviews(many, lexicon))
     assert rows_equal(joined[1], inline[1]) is None
+
+
+def test_tied_counts_split_consistently(spark):
+    """Many keys share the count at the split boundary; every fact is joined
+    exactly once whichever tied keys fall into the hot set."""
+    from rentalytics.operators.layout import split_hot_join
+
+    facts = spark.range(0, 6000).select((F.col("id") % 60).alias("k"), F.col("id").alias("v"))
+    facts = facts.repartition(7)
+    per_key = (facts.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("label", F.concat(F.lit("key-"), F.col("k").cast("string"))))
+    for hot in (1, 13, 59):
+        joined = split_hot_join(facts, per_key, "k", "n", hot)
+        assert joined.count() == 6000
+        assert joined.select("v").distinct().count() == 6000
+        assert joined.where(F.col("label") != F.concat(F.lit("key-"), F.col("k").cast("string"))).count() == 0
