@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +11,14 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows round-robin over all cores when the scan yields fewer
     partitions than the session has cores (small input stored in few Parquet
     row groups).  Inputs large enough to fill the cluster already have that
-    many splits and are returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    many splits and are returned unchanged, without a shuffle.  Sessions that
+    expose no partition count (Spark Connect) get the input unchanged."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
