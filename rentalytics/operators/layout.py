@@ -36,9 +36,10 @@ def split_hot_join(facts: DataFrame, per_key: DataFrame, key: str, count_col: st
     facts of each key.  The ``hot_keys`` keys with the most facts are
     broadcast (at most ``hot_keys`` rows, a size bound by construction) and
     their facts joined map-side; the facts of all other keys are separated
-    from the hot ones map-side too and then shuffle-joined.  Every key left to the shuffle holds at most
-    1/``hot_keys`` of all facts, so no task receives a hot key.  The output
-    has the facts' columns followed by ``per_key``'s other columns."""
+    from the hot ones map-side too and then shuffle-joined.  Every key left
+    to the shuffle holds at most 1/``hot_keys`` of all facts, so no task
+    receives a hot key.  The output has the facts' columns followed by
+    ``per_key``'s other columns."""
     # The key breaks ties, so every evaluation of the limit (the plan may
     # compute it more than once, and a lost executor recomputes it) picks
     # the same keys; otherwise a tied key could be joined twice or not at all.

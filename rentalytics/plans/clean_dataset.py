@@ -4,9 +4,11 @@ folders that the analyses read back.
 ``typed`` writes the typed clean listings and calendar with a fixed file
 count per table; ``text`` writes the text-profile tables with one file per
 partition (spread over all cores when the input has fewer partitions, so
-the unsplittable multi-line files can be read back in parallel).  Reviews are copied unchanged in both.  The three writes are
-independent plans with no shuffle, apart from the repartition that fixes the
-file count.  Listings removed by cleaning keep their calendar and review rows.
+the unsplittable multi-line files can be read back in parallel).  Reviews
+are copied unchanged in both.  The three writes are independent plans, run
+as concurrent jobs, with no shuffle apart from the repartition that fixes
+the file count.  Listings removed by cleaning keep their calendar and
+review rows.
 """
 
 from __future__ import annotations
@@ -40,9 +42,10 @@ def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame |
     """Clean the raw tables and write ``listings``, ``calendar`` and
     ``reviews`` folders under ``dst``; reviews are skipped when None.  With
     ``mode="overwrite"`` earlier output in those folders is replaced, at the
-    caller's request; by default an existing folder is an error.  With ``num_files`` None every table keeps one file per
-    partition; the typed profile defaults to one file per table.  Returns the
-    folder of each table."""
+    caller's request; by default an existing folder is an error.  With
+    ``num_files`` None every table keeps one file per partition; the typed
+    profile defaults to one file per table.  Returns the folder of each
+    table."""
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
     if profile == "typed":
