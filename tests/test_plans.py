@@ -49,3 +49,17 @@ def test_calendar_is_aggregated_before_the_join(spark, sf001):
     # The partial aggregate on listing_id sits below the join.
     join_at = min(plan.find("Join"), len(plan))
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_listing_profile_reuses_partitioning(spark, sf001):
+    """With broadcasts off, the listings and the two per-listing aggregates
+    are each shuffled once on the listing id, and both joins reuse that."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = review_jobs.listing_activity_summary(spark, sf001)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = plan[:plan.find("Initial Plan")]
+    assert final.count("Exchange hashpartitioning") == 3
