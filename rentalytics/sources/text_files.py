@@ -53,27 +53,33 @@ def _cast_by_name(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
                    types: Mapping[str, str] | None = None, multi_line: bool = True,
-                   null_marker: str | None = None, mode: str = "PERMISSIVE") -> DataFrame:
+                   null_marker: str | None = None, mode: str = "PERMISSIVE",
+                   infer_schema: bool = False) -> DataFrame:
     """Read delimited files with a header line, binding columns by header
-    name and casting the names in ``types``; other columns stay STRING.
+    name and casting the names in ``types``; other columns stay STRING, or
+    get Spark's inferred type with ``infer_schema`` (an extra pass over the
+    files, and text such as ``02134`` then loses its leading zero).
 
     With ``null_marker`` None an empty field reads as NULL (raw files); with
     a marker, an empty quoted field reads as an empty string (clean files)."""
-    options = dict(_COMMON, sep=sep, multiLine=multi_line, inferSchema=False, mode=mode)
+    options = dict(_COMMON, sep=sep, multiLine=multi_line, inferSchema=infer_schema,
+                   mode=mode)
     if null_marker is not None:
         options.update(nullValue=null_marker, emptyValue="")
     df = spark.read.options(**options).csv(path)
     return _cast_by_name(df, types or {})
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
+             infer_schema: bool = False) -> DataFrame:
     """Comma-separated raw files with a header."""
-    return read_delimited(spark, path, ",", types)
+    return read_delimited(spark, path, ",", types, infer_schema=infer_schema)
 
 
-def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
+             infer_schema: bool = False) -> DataFrame:
     """Tab-separated raw files with a header."""
-    return read_delimited(spark, path, "\t", types)
+    return read_delimited(spark, path, "\t", types, infer_schema=infer_schema)
 
 
 def read_raw_listings(spark: SparkSession, path: str, sep: str = "\t",

@@ -123,3 +123,15 @@ def test_clean_calendar_reads_split_files_exactly_once(spark, odd):
         assert back.exceptAll(calendar).count() == 0 and calendar.exceptAll(back).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_inferred_types_are_opt_in(spark):
+    folder = tempfile.mkdtemp(prefix="csv-infer-")
+    path = os.path.join(folder, "t.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("id,zipcode,bathrooms\n1,02134,1.5\n2,02135,2.0\n")
+    plain = text_files.read_csv(spark, path, {"id": "bigint"})
+    assert plain.dtypes == [("id", "bigint"), ("zipcode", "string"), ("bathrooms", "string")]
+    assert [r.zipcode for r in plain.orderBy("id").collect()] == ["02134", "02135"]
+    inferred = text_files.read_csv(spark, path, infer_schema=True)
+    assert dict(inferred.dtypes)["bathrooms"] == "double"
