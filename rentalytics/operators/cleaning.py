@@ -40,8 +40,12 @@ def parse_flags(df: DataFrame, cols: Iterable[str] = ("host_is_superhost",),
 
 def drop_missing(df: DataFrame, cols: Iterable[str] = ("space",)) -> DataFrame:
     """Remove rows where any of ``cols`` is NULL.  Empty or blank text is not
-    missing and stays."""
-    return df.na.drop(how="any", subset=list(cols))
+    missing and stays.  Written as ``IS NOT NULL`` filters, which reach the
+    Parquet scan as pushed filters (``na.drop`` would not)."""
+    keep = F.lit(True)
+    for c in cols:
+        keep = keep & F.col(c).isNotNull()
+    return df.where(keep)
 
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, str] = LISTINGS_FILL) -> DataFrame:

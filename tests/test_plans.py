@@ -63,3 +63,8 @@ def test_listing_profile_reuses_partitioning(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     final = plan[:plan.find("Initial Plan")]
     assert final.count("Exchange hashpartitioning") == 3
+
+
+def test_missing_space_filter_reaches_the_scan(spark, sf001):
+    plan = _plan(demand_jobs.property_demand(spark, sf001))
+    assert "IsNotNull(space)" in plan
