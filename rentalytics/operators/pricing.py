@@ -108,3 +108,20 @@ def top_cities_by_price(listings: DataFrame, k: int = 10) -> DataFrame:
     return (listings.groupBy("city").agg(F.avg("price").alias("average_price"))
             .orderBy(F.desc_nulls_last("average_price"), F.asc_nulls_first("city"))
             .limit(k))
+
+
+def monthly_open_price(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Seasonal price level: per property type and month number (years
+    pooled), the open nights of known listings and the mean of their
+    non-NULL prices (NULL when none).  Rows without a date are left out.
+    Sums and counts are taken per listing and month before the join, so a
+    multi-unit listing collapses map-side."""
+    open_nights = calendar.where(F.col("available") & F.col("date").isNotNull())
+    per_listing = (open_nights.groupBy("listing_id", F.month("date").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"),
+                        F.count("price").alias("c")))
+    types = listings.select(F.col("id").alias("listing_id"), "property_type")
+    return (per_listing.join(types, "listing_id", "inner")
+            .groupBy("property_type", "month")
+            .agg(F.sum("n").alias("open_nights"),
+                 F.try_divide(F.sum("s").cast("double"), F.sum("c")).alias("average_price")))

@@ -59,3 +59,13 @@ def top_cities_by_price(spark: SparkSession, root: str) -> DataFrame:
 TOP_CITIES_BY_PRICE_SQL = WITH_CLEAN_TABLES + """
 SELECT city, avg(price) AS average_price FROM L GROUP BY 1
 ORDER BY average_price DESC NULLS LAST, city ASC NULLS FIRST LIMIT 10"""
+
+
+def monthly_open_price(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.monthly_open_price(inputs.calendar(spark, root), inputs.listings(spark, root))
+
+
+MONTHLY_OPEN_PRICE_SQL = WITH_CLEAN_TABLES + """
+SELECT L.property_type, month(C.date)::INTEGER AS month, count(*)::BIGINT AS open_nights,
+  avg(C.price) AS average_price
+FROM C JOIN L ON C.listing_id = L.id WHERE C.available AND C.date IS NOT NULL GROUP BY 1, 2"""
