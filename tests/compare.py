@@ -11,16 +11,31 @@ import duckdb
 TABLES = ("listings", "calendar", "reviews", "sentiment_lexicon")
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE_OF = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double",
+                 "BOOLEAN": "boolean", "DATE": "date"}
+
+
+def _connect(root: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(root).execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
 
 
+def duckdb_types(root: str, sql: str) -> list[tuple[str, str]]:
+    """Column names with the Spark type each DuckDB result type stands for."""
+    rel = _connect(root).sql(sql)
+    return [(n, SPARK_TYPE_OF.get(str(t), str(t))) for n, t in zip(rel.columns, rel.types)]
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

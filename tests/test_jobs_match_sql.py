@@ -16,7 +16,7 @@ from rentalytics.plans import (
     review_jobs,
     supply_jobs,
 )
-from tests.compare import duckdb_rows, rows_equal, spark_rows
+from tests.compare import duckdb_rows, duckdb_types, rows_equal, spark_rows
 
 MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs, file_jobs)
 
@@ -47,3 +47,8 @@ def test_job_matches_sql(spark, data_dir, scale, job, sql):
     assert names == want_names
     diff = rows_equal(got, want)
     assert diff is None, diff
+
+
+@pytest.mark.parametrize("job,sql", PAIRS)
+def test_job_types_match_sql(spark, sf001, job, sql):
+    assert job(spark, sf001).dtypes == duckdb_types(sf001, sql)
