@@ -12,6 +12,9 @@ calendar per listing (map-side partial aggregation collapses the hot key),
 and joins the small per-listing result instead of the raw rows.  Listing ids
 are unique, so the known-listing test is an inner join with the ids: Catalyst
 would push a semi-join below the aggregate and shuffle the raw rows instead.
+The one operator that returns raw nights, ``days_since_last_booking``, joins
+them to their listing through ``split_hot_join``, which keeps the hot listing
+out of the shuffle.
 """
 
 from __future__ import annotations
