@@ -40,3 +40,12 @@ def test_join_strategy_matches_inline_strategy(spark, sf001):
     joined = spark_rows(score_reviews(reviews, lexicon, max_inline_words=0))
     assert inline[0] == joined[0]
     assert rows_equal(joined[1], inline[1]) is None
+
+
+def test_empty_lexicon_labels_everything_neutral(spark):
+    reviews = spark.createDataFrame(COMMENTS, "id BIGINT, comments STRING")
+    lexicon = spark.createDataFrame([], "word STRING, weight INT")
+    for inline in (10, 0):
+        got = {r.id: r.sentiment for r in
+               score_reviews(reviews, lexicon, max_inline_words=inline).collect()}
+        assert got == {i: (None if c is None else "neutral") for i, c in COMMENTS}, inline
