@@ -43,9 +43,12 @@ def split_hot_join(facts: DataFrame, per_key: DataFrame, key: str, count_col: st
     # The key breaks ties, so every evaluation of the limit (the plan may
     # compute it more than once, and a lost executor recomputes it) picks
     # the same keys; otherwise a tied key could be joined twice or not at all.
-    top = F.broadcast(per_key.orderBy(F.desc(count_col), F.asc(key)).limit(hot_keys)
-                      .drop(count_col))
-    hot = facts.join(top, key, "inner")
-    cold_keys = per_key.drop(count_col).join(top, key, "left_anti")
-    cold = facts.join(top, key, "left_anti").join(cold_keys, key, "inner")
+    # All three joins use the same key-only broadcast, which Spark builds once.
+    top_ids = F.broadcast(per_key.orderBy(F.desc(count_col), F.asc(key)).limit(hot_keys)
+                          .select(key))
+    values = per_key.drop(count_col)
+    hot_values = F.broadcast(values.join(top_ids, key, "left_semi"))
+    hot = facts.join(top_ids, key, "left_semi").join(hot_values, key, "inner")
+    cold = (facts.join(top_ids, key, "left_anti")
+            .join(values.join(top_ids, key, "left_anti"), key, "inner"))
     return hot.unionByName(cold)
