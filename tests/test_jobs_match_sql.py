@@ -35,7 +35,9 @@ PAIRS = list(_pairs())
 
 
 def test_every_job_has_sql():
-    assert len(PAIRS) >= 45
+    from rentalytics.plans.run import available_jobs
+
+    assert len(PAIRS) == len(available_jobs()) >= 45
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
