@@ -31,7 +31,7 @@ MIN_LOG_RATIO = 12.0
 
 #: Labelled strings of each class that the models are fitted on, at most.
 SAMPLES = 20_000
-#: Documents that ordinary identifiers are taken from, at most.
+#: Documents that ordinary identifiers are taken from, about.
 SAMPLE_DOCUMENTS = 300
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -82,9 +82,8 @@ def labelled_strings(docs: DataFrame, samples: int = SAMPLES,
               .select(F.explode(F.array(digest, packed, F.upper(F.regexp_replace(packed, "[+/=]", "")),
                                         F.translate(packed, "+/=", "-_"))).alias("string"))
               .withColumn("random", F.lit(True)))
-    words = (docs.where(F.length("text") > 0)
-             .select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id")
-             .limit(sample_documents)
+    share = min(1.0, sample_documents / max(1, docs.count()))
+    words = (docs.select("text").sample(share, seed=0)
              .select(F.regexp_extract_all("text", F.lit("[A-Za-z0-9]{2,}"), F.lit(0)).alias("w"))
              .select(F.explode(F.transform(
                  "w", lambda w, i: F.concat(
