@@ -86,7 +86,8 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
         full = n > 0
         bins, offsets, sizes = pack_lengths(n[full], capacities)
         out = pd.DataFrame({"doc_id": block["doc_id"].to_numpy()[rows], "piece": piece,
-                            "first_token": piece * largest, "n_tokens": n})
+                            "first_token": piece * largest, "n_tokens": n,
+                            "sequence_id": None, "offset": pd.NA, "capacity": pd.NA})
         out.loc[full, "sequence_id"] = [f"{name}-{b}" for b in bins]
         out.loc[full, "offset"] = offsets
         out.loc[full, "capacity"] = sizes[bins] if len(bins) else []
@@ -113,7 +114,7 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
 
 def pack_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``pack`` documents by the token counts of their texts."""
-    return pack(count_tokens(docs, model_path or model_file()))
+    return pack(count_tokens(docs, model_path or model_file(), frequent=0))
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -24,8 +24,9 @@ MAX_REMOVED_SHARE = 0.4
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 
-#: A line may end with these marks, closing quotes and brackets after them.
-LINE_END = re.compile(r"""[.!?:;,…。！？：；،؟।][\s"'”’»)\]}]*$|["'”’»)\]}]\s*$""")
+#: Prose ends a line with these marks, closing quotes or brackets, or at least
+#: has a sentence's end within the line.
+PROSE = re.compile(r"""[.!?:;,…。！？：；，؟।"'”’»)\]}]\s*$|[.!?…。！？؟।]\s""")
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (use|service)|privacy policy|accept (all )?cookies|"
     r"click here|sign up|log ?in to|subscribe to our|share (this|on)|enable javascript", re.I)

@@ -105,21 +105,24 @@ def frequent_words(docs: DataFrame, most: int = FREQUENT_WORDS) -> list[str]:
     return [row.word for row in rows.collect()]
 
 
-def count_tokens(docs: DataFrame, path: str, limit: int = 4096) -> DataFrame:
+def count_tokens(docs: DataFrame, path: str, limit: int = 4096,
+                 frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Tokens of each text as the SentencePiece model at ``path`` gives them,
     without begin and end tokens: doc_id, n_bytes, n_tokens, over_limit
     (more than ``limit`` tokens).  One row for every input row; a missing
     text has no tokens.  A model that does not encode word by word
-    (``counts_by_word``) encodes whole texts."""
+    (``counts_by_word``) encodes whole texts.  The table of ``frequent`` words
+    takes a pass over the texts of its own; with 0, workers only remember the
+    words that they meet."""
     with open(path, "rb") as file:
         model = file.read()
     sc = docs.sparkSession.sparkContext
     if counts_by_word(model):
         table = Lengths(model, {})
-        frequent = sc.broadcast({w: table[w] for w in frequent_words(docs)})
+        shared = sc.broadcast({w: table[w] for w in frequent_words(docs, frequent)} if frequent else {})
 
         def start():
-            lengths = Lengths(model, frequent.value)
+            lengths = Lengths(model, shared.value)
             return lambda text: (len(text.encode()), lengths.tokens(text))
     else:
         def start():
