@@ -6,10 +6,11 @@ sets agree on each with a chance equal to their Jaccard similarity.
 
 Several independent trees find candidates.  A tree's root sends every document
 along the path of one minwise token, to where the documents with the same
-token meet.  Where few meet, all of them are compared.  Where many do, each is
-compared with the one whose tokens are the most common, which in a crowd of
-copies is the text they were made from; those it does not resemble branch
-again by further tokens.  Candidates are confirmed on the full sets.
+token meet.  Where few meet, all of them are compared.  A document that mostly
+meets crowds is compared there with the one whose tokens are the most common,
+which among copies is the text they were made from.  Those that are not
+similar to it branch again by further tokens.  Links are confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -32,16 +33,18 @@ MIN_PERCENT = 75
 TOKENS = 64
 #: Trees; two sets of the least similarity miss each other at every root with
 #: a chance of 0.25 ** TREES.
-TREES = 12
+TREES = 16
 #: Branches that a document takes at each further node.
 BRANCHES = 4
-#: Documents of a node that are compared exhaustively, at most.
-SMALL_NODE = 100
+#: Documents of a node that are compared exhaustively, at most; more make a
+#: crowd.
+SMALL_NODE = 32
+#: A document that meets few others at so many roots needs no crowds: it
+#: misses a similar one at all of them with a chance of 0.25 ** QUIET_ROOTS.
+QUIET_ROOTS = 8
 #: Share of equal tokens from which a pair is confirmed on full sets: over
 #: four standard deviations below the least similarity.
 MIN_AGREEMENT = 0.5
-#: Share of equal tokens from which two texts count as alike without it.
-CLEAR_AGREEMENT = 0.75
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -107,59 +110,21 @@ def agreement(left: Column, right: Column) -> Column:
 
 
 def _meet(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows (set_id, node) of nodes where few documents meet, and of those
-    where many do."""
+    """Rows (set_id, node) of nodes where few documents meet, and of crowds."""
     sizes = rows.groupBy("node").count().where("count > 1")
     rows = checkpoint(rows.join(sizes, "node"))
-    return rows.where(F.col("count") <= SMALL_NODE), rows.where(F.col("count") > SMALL_NODE)
+    return (rows.where(F.col("count") <= SMALL_NODE).drop("count"),
+            rows.where(F.col("count") > SMALL_NODE).drop("count"))
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different sets (set_id, tokens) that some node of the
-    trees brings together, with the ``agreement`` of their tokens."""
-    tokens = sets.select("set_id", "tokens")
-    roots = tokens.select("set_id", F.explode(F.transform(
-        F.slice("tokens", 1, TREES), lambda t, i: F.xxhash64(i, t))).alias("node"))
-    found, alike = [], []
-    few, many = _meet(roots)
-    common = None
-    while True:
-        found.append(few.alias("x").join(few.alias("y"), "node")
-                     .where("x.set_id < y.set_id")
-                     .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
-        if many.isEmpty():
-            break
-        if common is None:  # how many of these documents share each one's tokens
-            each = (tokens.join(many.select("set_id").distinct(), "set_id", "left_semi")
-                    .select("set_id", F.posexplode("tokens").alias("order", "token")))
-            common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
-                                .groupBy("set_id").agg(F.sum("count").alias("common")))
-        members = many.select("set_id", "node").join(common, "set_id").join(tokens, "set_id")
-        centres = (members.groupBy("node")
-                   .agg(F.max(F.struct("common", "set_id", "tokens")).alias("centre")))
-        compared = checkpoint(members.join(centres, "node").select(
-            "set_id", "node", "tokens", F.col("centre.set_id").alias("centre"),
-            agreement(F.col("tokens"), F.col("centre.tokens")).alias("agreement")))
-        alike.append(compared.where((F.col("agreement") >= MIN_AGREEMENT)
-                                    & (F.col("set_id") != F.col("centre")))
-                     .select(F.least("set_id", "centre").alias("a"),
-                             F.greatest("set_id", "centre").alias("b"), "agreement"))
-        order = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
-        few, many = _meet(
-            compared.where(F.col("agreement") < CLEAR_AGREEMENT)
-            .select("set_id", F.explode(F.array(*(
-                F.xxhash64("node", F.lit(i), F.get("tokens", order(i))) for i in range(BRANCHES))))
-                .alias("node")))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    pairs = (pairs.distinct()
-             .join(tokens.toDF("a", "left"), "a").join(tokens.toDF("b", "right"), "b")
-             .select("a", "b", agreement(F.col("left"), F.col("right")).alias("agreement"))
-             .where(F.col("agreement") >= MIN_AGREEMENT))
-    for more in alike:
-        pairs = pairs.union(more)
-    return pairs.distinct()
+def _pairs(few: DataFrame, tokens: DataFrame) -> DataFrame:
+    """All pairs (a, b) of sets that meet, with the agreement of their tokens,
+    if that may be enough."""
+    return (few.alias("x").join(few.alias("y"), "node").where("x.set_id < y.set_id")
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+            .join(tokens.toDF("a", "left"), "a").join(tokens.toDF("b", "right"), "b")
+            .select("a", "b", agreement(F.col("left"), F.col("right")).alias("agreement"))
+            .where(F.col("agreement") >= MIN_AGREEMENT))
 
 
 def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -171,32 +136,62 @@ def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
+                     items: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Links (a, b) between crowds' centres and their other members, and the
+    candidate pairs among the members that are left."""
+    links = pairs = None
+    add = lambda all_rows, new: new if all_rows is None else all_rows.union(new)
+    members = tokens.join(crowds.select("set_id").distinct(), "set_id", "left_semi")
+    each = members.select("set_id", F.posexplode("tokens").alias("order", "token"))
+    common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
+                        .groupBy("set_id").agg(F.sum("count").alias("common")))
+    while not crowds.isEmpty():
+        centres = (crowds.join(common, "set_id").groupBy("node")
+                   .agg(F.max(F.struct("common", "set_id"))["set_id"].alias("centre")))
+        others = checkpoint(crowds.join(centres, "node").where("set_id != centre"))
+        found = checkpoint(confirmed(others.select("set_id", "centre").distinct().toDF("a", "b"), items))
+        links = add(links, found)
+        order = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
+        few, crowds = _meet(
+            others.join(found.select(F.col("a").alias("set_id")).distinct(), "set_id", "left_anti")
+            .join(members, "set_id")
+            .select("set_id", F.explode(F.array(*(
+                F.xxhash64("node", F.lit(i), F.get("tokens", order(i))) for i in range(BRANCHES))))
+                .alias("node")))
+        pairs = add(pairs, _pairs(few, tokens))
+    return links, pairs
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The component of each set that is similar to another: node, component.
-
-    Pairs within a component need no test.  So each set's best candidates are
-    tested first, and all that are left between components after that."""
-    pairs = checkpoint(candidate_pairs(sets))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = docs.join(sets.join(ends, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
-    items = checkpoint(full_sets(texts).join(ends, "set_id", "left_semi")
+    """The component of each set (set_id, doc_id, tokens) that is similar to
+    another: node, component.
+
+    Pairs within a component need no test.  So each set's best candidate is
+    tested first, and then all that are left between components."""
+    tokens = sets.select("set_id", "tokens")
+    few, crowds = _meet(tokens.select("set_id", F.explode(F.transform(
+        F.slice("tokens", 1, TREES), lambda t, i: F.xxhash64(i, t))).alias("node")))
+    busy = crowds.groupBy("set_id").count().where(F.col("count") > TREES - QUIET_ROOTS)
+    crowds = checkpoint(crowds.join(busy, "set_id", "left_semi"))
+    pairs = checkpoint(_pairs(few, tokens))
+    used = (pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+            .union(crowds.select("set_id")).distinct())
+    texts = docs.join(sets.join(used, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
+    items = checkpoint(full_sets(texts).where(F.col("set_id").isNotNull())
                        .groupBy("set_id").agg(F.any_value("items").alias("items")))
-    links, groups = None, None
-    for turn in range(3):
-        left = pairs
-        if groups is not None:
-            left = (pairs.join(groups.toDF("a", "of_a"), "a", "left")
-                    .join(groups.toDF("b", "of_b"), "b", "left")
-                    .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
-        if turn < 2:
-            ways = left.select("a", "b", "agreement").union(left.select("b", "a", "agreement"))
-            best = ways.groupBy("a").agg(F.max(F.struct("agreement", "b")).alias("best"))
-            left = best.select(F.least("a", "best.b").alias("a"),
-                               F.greatest("a", "best.b").alias("b")).distinct()
-        new = confirmed(left, items)
-        links = checkpoint(new if links is None else links.union(new))
-        groups = components(links)
-    return groups
+    links, more = _links_in_crowds(crowds, tokens, items)
+    if more is not None:
+        pairs = checkpoint(pairs.union(more).distinct())
+    ways = pairs.union(pairs.select("b", "a", "agreement"))
+    best = ways.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
+    best = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                     .distinct(), items)
+    links = checkpoint(best if links is None else links.union(best))
+    groups = components(links)
+    rest = (pairs.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
+    return components(links.union(confirmed(rest, items)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

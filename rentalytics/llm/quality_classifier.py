@@ -24,8 +24,8 @@ from rentalytics.llm.words import chunks, hash_words, mix, owners, text_bytes
 from rentalytics.sources.tables import read_table
 
 #: Labelled and unlabelled documents in the training samples, about.
-LABELLED = 8_000
-UNLABELLED = 4_000
+LABELLED = 6_000
+UNLABELLED = 2_000
 #: Rounds of exchanged labels, and how sure a view must be to pass one on.
 ROUNDS = 3
 CONFIDENCE = 0.98
