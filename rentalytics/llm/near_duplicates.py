@@ -34,8 +34,10 @@ TOKENS = 64
 #: Trees; two sets of the least similarity miss each other at every root with
 #: a chance of 0.25 ** TREES.
 TREES = 16
-#: Branches that a document takes at each further node.
-BRANCHES = 4
+#: A crowd branches by one further token, and one in so many by a second: as
+#: many branches as the inverse of the least similarity, so that the paths of
+#: less similar documents die out and those of similar ones do not.
+SECOND_BRANCH = 3
 #: Documents of a node that are compared exhaustively, at most; more make a
 #: crowd.
 SMALL_NODE = 32
@@ -117,16 +119,21 @@ def _meet(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
             rows.where(F.col("count") > SMALL_NODE).drop("count"))
 
 
-def _pairs(few: DataFrame, tokens: DataFrame) -> DataFrame:
-    """All pairs (a, b) of sets that meet, with the agreement of their tokens,
-    if that may be enough."""
-    return (few.alias("x").join(few.alias("y"), "node").where("x.set_id < y.set_id")
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+def _agreeing(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) that may be similar by their tokens, with the
+    agreement of these."""
+    return (pairs.distinct()
             .join(tokens.toDF("a", "left"), "a").join(tokens.toDF("b", "right"), "b")
             .select("a", "b", agreement(F.col("left"), F.col("right")).alias("agreement"))
             .where(F.col("agreement") >= MIN_AGREEMENT))
 
 
+def _pairs(few: DataFrame, tokens: DataFrame) -> DataFrame:
+    """All pairs of sets that meet and may be similar."""
+    return _agreeing(few.alias("x").join(few.alias("y"), "node").where("x.set_id < y.set_id")
+                     .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), tokens)
+
+
 def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets (set_id, items) are similar."""
     common = F.size(F.array_intersect("left", "right"))
@@ -138,28 +145,34 @@ def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
                      items: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """Links (a, b) between crowds' centres and their other members, and the
-    candidate pairs among the members that are left."""
+    """Links (a, b) between members of crowds and their centres, and all
+    candidate pairs found there.  A centre is one of the members with the most
+    common tokens, another in every crowd.  Members that are linked to their
+    best centre go no further."""
     links = pairs = None
     add = lambda all_rows, new: new if all_rows is None else all_rows.union(new)
     members = tokens.join(crowds.select("set_id").distinct(), "set_id", "left_semi")
     each = members.select("set_id", F.posexplode("tokens").alias("order", "token"))
     common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
-                        .groupBy("set_id").agg(F.sum("count").alias("common")))
+                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
     while not crowds.isEmpty():
         centres = (crowds.join(common, "set_id").groupBy("node")
-                   .agg(F.max(F.struct("common", "set_id"))["set_id"].alias("centre")))
+                   .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id"))["set_id"]
+                        .alias("centre")))
         others = checkpoint(crowds.join(centres, "node").where("set_id != centre"))
-        found = checkpoint(confirmed(others.select("set_id", "centre").distinct().toDF("a", "b"), items))
-        links = add(links, found)
-        order = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
+        near = checkpoint(_agreeing(others.select("set_id", "centre").toDF("a", "b"), members))
+        best = near.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
+        found = checkpoint(confirmed(best, items))
+        links, pairs = add(links, found), add(pairs, near)
+        token = lambda i: F.get("tokens", F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int"))
+        second = F.when(F.pmod(F.xxhash64("node"), F.lit(SECOND_BRANCH)) == 0,
+                        F.xxhash64("node", F.lit(1), token(1)))
         few, crowds = _meet(
-            others.join(found.select(F.col("a").alias("set_id")).distinct(), "set_id", "left_anti")
+            others.join(found.select(F.col("a").alias("set_id")), "set_id", "left_anti")
             .join(members, "set_id")
-            .select("set_id", F.explode(F.array(*(
-                F.xxhash64("node", F.lit(i), F.get("tokens", order(i))) for i in range(BRANCHES))))
-                .alias("node")))
-        pairs = add(pairs, _pairs(few, tokens))
+            .select("set_id", F.explode(F.array_compact(F.array(
+                F.xxhash64("node", F.lit(0), token(0)), second))).alias("node")))
+        pairs = add(pairs, _pairs(few, members))
     return links, pairs
 
 
@@ -182,7 +195,8 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
                        .groupBy("set_id").agg(F.any_value("items").alias("items")))
     links, more = _links_in_crowds(crowds, tokens, items)
     if more is not None:
-        pairs = checkpoint(pairs.union(more).distinct())
+        pairs = checkpoint(pairs.union(more).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement").distinct())
     ways = pairs.union(pairs.select("b", "a", "agreement"))
     best = ways.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
     best = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
