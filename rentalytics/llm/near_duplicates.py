@@ -151,12 +151,17 @@ def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
     best centre go no further."""
     links = pairs = None
     add = lambda all_rows, new: new if all_rows is None else all_rows.union(new)
-    members = tokens.join(crowds.select("set_id").distinct(), "set_id", "left_semi")
+    if crowds.isEmpty():
+        return None, None
+    ids = crowds.select("set_id").distinct()
+    members = checkpoint(tokens.join(ids, "set_id", "left_semi"))
+    items = checkpoint(items.join(ids, "set_id", "left_semi"))
     each = members.select("set_id", F.posexplode("tokens").alias("order", "token"))
-    common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
-                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
+    common = (each.join(each.groupBy("order", "token").count(), ["order", "token"])
+              .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
+    crowds = checkpoint(crowds.join(common, "set_id"))
     while not crowds.isEmpty():
-        centres = (crowds.join(common, "set_id").groupBy("node")
+        centres = (crowds.groupBy("node")
                    .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id"))["set_id"]
                         .alias("centre")))
         others = checkpoint(crowds.join(centres, "node").where("set_id != centre"))
@@ -170,7 +175,7 @@ def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
         few, crowds = _meet(
             others.join(found.select(F.col("a").alias("set_id")), "set_id", "left_anti")
             .join(members, "set_id")
-            .select("set_id", F.explode(F.array_compact(F.array(
+            .select("set_id", "common", F.explode(F.array_compact(F.array(
                 F.xxhash64("node", F.lit(0), token(0)), second))).alias("node")))
         pairs = add(pairs, _pairs(few, members))
     return links, pairs
