@@ -3,7 +3,6 @@
 from rentalytics.functions.parsing import (
     digits_to_int,
     is_exactly,
-    month_abbrev,
     strict_iso_date,
 )
 from rentalytics.functions.sentiment import (
@@ -18,7 +17,6 @@ from rentalytics.functions.sentiment import (
 __all__ = [
     "digits_to_int",
     "is_exactly",
-    "month_abbrev",
     "strict_iso_date",
     "NEGATORS",
     "label_from_score",

@@ -13,8 +13,8 @@ and joins the small per-listing result instead of the raw rows.  Listing ids
 are unique, so the known-listing test is an inner join with the ids: Catalyst
 would push a semi-join below the aggregate and shuffle the raw rows instead.
 The one operator that returns raw nights, ``days_since_last_booking``, joins
-them to their listing through ``split_hot_join``, which keeps the hot listing
-out of the shuffle.
+them to their listing through ``salted_join``, which deals the hot listing's
+nights out over many tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentalytics.functions.parsing import month_abbrev
-from rentalytics.operators.layout import HOT_KEYS, split_hot_join
+from rentalytics.functions.parsing import is_exactly, strict_iso_date
+from rentalytics.operators.layout import salted_join
 
 
 def _booked(calendar: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def _listing_types(listings: DataFrame) -> DataFrame:
 def calendar_month_names(calendar: DataFrame) -> DataFrame:
     """Every calendar row with ``month_name`` ``Jan`` .. ``Dec`` of its date;
     NULL date gives NULL."""
-    return calendar.withColumn("month_name", month_abbrev(F.month("date")))
+    return calendar.withColumn("month_name", F.monthname("date"))
 
 
 def _busiest_month(nights: DataFrame, listings: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _busiest_month(nights: DataFrame, listings: DataFrame) -> DataFrame:
                  .groupBy("month_number")
                  .agg(F.sum("nights").alias("count")))
     top = per_month.orderBy(F.desc("count"), F.asc("month_number")).limit(1)
-    return top.select(month_abbrev("month_number").alias("booking_month"), "count")
+    return top.select(F.monthname(F.make_date(F.lit(2000), "month_number", F.lit(1))).alias("booking_month"), "count")
 
 
 def busiest_booking_month(calendar: DataFrame, listings: DataFrame) -> DataFrame:
@@ -68,20 +68,18 @@ def busiest_calendar_month(calendar: DataFrame, listings: DataFrame) -> DataFram
     return _busiest_month(calendar, listings)
 
 
-def days_since_last_booking(calendar: DataFrame, listings: DataFrame,
-                            hot_keys: int = HOT_KEYS) -> DataFrame:
+def days_since_last_booking(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """For every booked night of a known listing: its date, the listing's
     latest booked date ``max_date`` and the whole days between them.  This is
     the gap to the last booking in the data, not vacancy up to a current
     date.  The per-listing maximum is computed by aggregation (skew-safe)
     rather than by a window, and joined back to the nights with
-    ``split_hot_join``: the multi-unit listing's nights are joined map-side,
-    the rest by a shuffle in which no listing dominates a task."""
+    ``salted_join``, dealt by their date."""
     booked = _booked(calendar).select("listing_id", "date")
     latest = (booked.groupBy("listing_id")
-              .agg(F.max("date").alias("max_date"), F.count(F.lit(1)).alias("nights"))
+              .agg(F.max("date").alias("max_date"))
               .join(_listing_ids(listings), "listing_id", "inner"))
-    return (split_hot_join(booked, latest, "listing_id", "nights", hot_keys)
+    return (salted_join(booked, latest, "listing_id", F.col("date"))
             .select("listing_id", "date", "max_date",
                     F.datediff("max_date", "date").alias("days_since_last_booking")))
 
@@ -107,16 +105,11 @@ def popularity_changes(monthly: DataFrame, min_change: float = 0.5) -> DataFrame
     when the absolute change is at least ``min_change``.  The default 0.5 is
     an absolute count, so every non-zero change passes.  Takes the output of
     ``monthly_bookings``: the window sorts at most 12 rows per listing."""
-    w = Window.partitionBy("listing_id").orderBy("month")
-    previous = F.lag("bookings").over(w)
-    return (monthly
-            .withColumn("previous_month_bookings", previous)
-            .withColumn("popularity_change",
-                        F.when(F.col("previous_month_bookings").isNull(), F.lit(0).cast("bigint"))
-                        .otherwise(F.col("bookings") - F.col("previous_month_bookings")))
-            .where(F.abs("popularity_change") >= F.lit(min_change))
-            .select("listing_id", "month", "bookings", "previous_month_bookings",
-                    "popularity_change"))
+    before = F.lag("bookings").over(Window.partitionBy("listing_id").orderBy("month"))
+    change = F.coalesce(F.col("bookings") - before, F.lit(0).cast("bigint"))
+    return (monthly.select("listing_id", "month", "bookings", before.alias("previous_month_bookings"),
+                           change.alias("popularity_change"))
+            .where(F.abs("popularity_change") >= min_change))
 
 
 def _nights_per_type(nights: DataFrame, listings: DataFrame, name: str) -> DataFrame:
@@ -166,3 +159,34 @@ def occupancy_by_month(calendar: DataFrame, listings: DataFrame) -> DataFrame:
             .groupBy("property_type", "month")
             .agg(F.sum("n").alias("nights"), F.sum("b").alias("booked_nights"))
             .withColumn("occupancy", F.col("booked_nights") / F.col("nights")))
+
+
+def latest_calendar_state(scrapes: DataFrame) -> DataFrame:
+    """One row per listing and night: the whole row of the latest scrape, by
+    day, then by observation number.  Nothing is filled in from earlier
+    scrapes, and flags and prices keep their raw text, so the result can be
+    cleaned like the raw calendar.  The maximum is taken before the shuffle,
+    so a listing that is scraped many times a day costs one row per night."""
+    latest = F.max(F.struct("scraped_on", "observation_id", "available", "price"))
+    return (scrapes.groupBy("listing_id", "date").agg(latest.alias("s"))
+            .select("listing_id", "date", "s.available", "s.price", "s.scraped_on", "s.observation_id"))
+
+
+def longest_vacancy(scrapes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each listing's longest run of consecutive open nights, by the latest
+    state of every night: listing_id, vacant_from, vacant_to, vacant_nights.
+    The earliest of equally long runs counts; listings without an open night
+    are absent.  Windows sort one row per listing and night."""
+    by_date = Window.partitionBy("listing_id").orderBy("night")
+    return (latest_calendar_state(scrapes).where(is_exactly("available", "t"))
+            .select("listing_id", strict_iso_date("date").alias("night"))
+            .where(F.col("night").isNotNull())
+            .join(_listing_ids(listings), "listing_id")
+            .withColumn("run", F.date_sub("night", F.row_number().over(by_date)))
+            .groupBy("listing_id", "run")
+            .agg(F.min("night").alias("vacant_from"), F.max("night").alias("vacant_to"),
+                 F.count("*").cast("int").alias("vacant_nights"))
+            .groupBy("listing_id")
+            .agg(F.max_by(F.struct("vacant_from", "vacant_to", "vacant_nights"),
+                          F.struct("vacant_nights", -F.unix_date("vacant_from"))).alias("v"))
+            .select("listing_id", "v.*"))

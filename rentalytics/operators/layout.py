@@ -1,54 +1,19 @@
-"""Partition layout helpers."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Parts that the rows of every key are dealt into.
+SALTS = 32
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over all cores when the scan yields fewer
-    partitions than the session has cores (small input stored in few Parquet
-    row groups).  Inputs large enough to fill the cluster already have that
-    many splits and are returned unchanged, without a shuffle.  Sessions that
-    expose no partition count (Spark Connect) get the input unchanged."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
 
-
-# Keys whose facts are joined by broadcast in ``split_hot_join``.
-HOT_KEYS = 1000
-
-
-def split_hot_join(facts: DataFrame, per_key: DataFrame, key: str, count_col: str,
-                   hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Inner join of fact rows to a table with one row per key, safe against
-    a key that holds a large share of the facts.
-
-    ``per_key`` has one row per key and carries ``count_col``, the number of
-    facts of each key.  The ``hot_keys`` keys with the most facts are
-    broadcast (at most ``hot_keys`` rows, a size bound by construction) and
-    their facts joined map-side; the facts of all other keys are separated
-    from the hot ones map-side too and then shuffle-joined.  Every key left
-    to the shuffle holds at most 1/``hot_keys`` of all facts, so no task
-    receives a hot key.  The output has the facts' columns followed by
-    ``per_key``'s other columns."""
-    # The key breaks ties, so every evaluation of the limit (the plan may
-    # compute it more than once, and a lost executor recomputes it) picks
-    # the same keys; otherwise a tied key could be joined twice or not at all.
-    # All three joins use the same key-only broadcast, which Spark builds once.
-    top_ids = F.broadcast(per_key.orderBy(F.desc(count_col), F.asc(key)).limit(hot_keys)
-                          .select(key))
-    values = per_key.drop(count_col)
-    hot_values = F.broadcast(values.join(top_ids, key, "left_semi"))
-    hot = facts.join(top_ids, key, "left_semi").join(hot_values, key, "inner")
-    cold = (facts.join(top_ids, key, "left_anti")
-            .join(values.join(top_ids, key, "left_anti"), key, "inner"))
-    return hot.unionByName(cold)
+def salted_join(facts: DataFrame, per_key: DataFrame, key: str, deal_by: Column,
+                how: str = "inner", salts: int = SALTS) -> DataFrame:
+    """Join fact rows to a table with one row per key.  Facts of one key are
+    dealt into ``salts`` parts by the hash of ``deal_by``, and the key's row is
+    repeated once for each part, so no task receives a whole hot key."""
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(salts)).cast("int"))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")

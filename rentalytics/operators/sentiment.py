@@ -5,8 +5,8 @@ into one map literal and every comment is scored by a projection: no shuffle,
 no Python worker.  Beyond ``MAX_INLINE_WORDS`` the lexicon is not brought to
 the driver; comments are then exploded into tokens and joined to the lexicon
 table (Spark broadcasts it only when its measured size allows), and the
-signed weights of the matching tokens are summed per review key and joined
-back to the reviews.
+signed weights of the matching tokens are summed per distinct text and joined
+back to the reviews.  Both ways give every row the same score.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.functions.sentiment import label_from_score, token_pairs, token_score, tokens
-from rentalytics.operators.layout import split_hot_join, spread_for_cpu
+from rentalytics.operators.layout import salted_join
 from rentalytics.operators.reviews import review_month
 
-# Largest lexicon scored through an inline map literal; a map lookup scans
-# the keys, so larger lexicons are joined instead.
-MAX_INLINE_WORDS = 2_000
+# Largest lexicon scored through an inline map literal.  A map lookup scans
+# the keys; from about this size on, a join is as fast.
+MAX_INLINE_WORDS = 500
 
 
 def lexicon_map(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Column | None:
@@ -36,42 +36,41 @@ def lexicon_map(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Column
                              F.lit(weights).cast("array<int>"))
 
 
-def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str,
-                    key: str) -> DataFrame:
-    # Exact repeats of a review add the same score again, which never
-    # changes its sign, so the texts need no de-duplicating shuffle.  The
-    # scores go back to the rows through split_hot_join, because one review
-    # repeated many times would otherwise put all its copies in one task.
-    words = (reviews.select(key, F.explode(token_pairs(text_col)).alias("t"))
-             .select(key, F.col("t.word").alias("word"), F.col("t.negated").alias("negated")))
-    hits = words.join(lexicon.select("word", "weight"), "word", "inner")
+def _scored_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str) -> DataFrame:
+    # A digest of the text is the key, so ids play no part, and each distinct
+    # text is scored once.  One text may be repeated very often, so its rows
+    # are dealt out by their other columns.
+    keyed = reviews.withColumn("_text", F.sha2(F.col(text_col), 256))
+    words = (keyed.groupBy("_text").agg(F.any_value(text_col).alias("_comment"))
+             .select("_text", F.explode(token_pairs("_comment")).alias("t"))
+             .select("_text", F.col("t.word").alias("word"), F.col("t.negated").alias("negated")))
     signed = F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight")).cast("bigint")
-    scores = hits.groupBy(key).agg(F.sum(signed).alias("_score"))
-    copies = reviews.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = copies.join(scores, key, "left")
-    return split_hot_join(reviews, per_key, key, "_copies").withColumn(
-        "_score", F.when(F.col(text_col).isNotNull(), F.coalesce("_score", F.lit(0))))
+    scores = (words.join(lexicon.select("word", "weight"), "word")
+              .groupBy("_text").agg(F.sum(signed).alias("_score")))
+    return (salted_join(keyed, scores, "_text", F.struct(*reviews.columns), "left")
+            .withColumn("_score", F.when(F.col(text_col).isNotNull(), F.coalesce("_score", F.lit(0)))))
 
 
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments",
-                  key: str = "id", max_inline_words: int = MAX_INLINE_WORDS,
-                  weights: Column | None = None) -> DataFrame:
+                  max_inline_words: int = MAX_INLINE_WORDS, weights: Column | None = None,
+                  partitions: int | None = None) -> DataFrame:
     """``reviews`` with a ``sentiment`` column: ``positive``, ``neutral`` or
     ``negative`` by the sign of the lexicon score; NULL text gives NULL.
 
     Tokens, score and label are separate projections so that each comment is
-    tokenized and scored once.  ``key`` is only used for a lexicon too large
-    to inline: it must never be NULL, and rows equal in ``key`` must carry
-    the same text (exact repeats).  ``weights``, when given, is the lexicon's ``lexicon_map`` built
-    once by the caller (a stream scoring many micro-batches)."""
+    tokenized and scored once.  ``weights``, when given, is the lexicon's
+    ``lexicon_map`` built once by the caller (a stream scoring many
+    micro-batches).  ``partitions`` deals the rows out first, for a table in
+    fewer files than there are cores."""
     if weights is None:
         weights = lexicon_map(lexicon, max_inline_words)
     cols = reviews.columns
+    if partitions:
+        reviews = reviews.repartition(partitions)
     if weights is None:
-        scored = _scored_by_join(reviews, lexicon, text_col, key)
+        scored = _scored_by_join(reviews, lexicon, text_col)
     else:
-        scored = (spread_for_cpu(reviews)
-                  .withColumn("_tokens", tokens(text_col))
+        scored = (reviews.withColumn("_tokens", tokens(text_col))
                   .withColumn("_score", token_score("_tokens", weights)))
     return scored.select(*cols, label_from_score("_score").alias("sentiment"))
 

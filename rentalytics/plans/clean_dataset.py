@@ -23,7 +23,6 @@ from rentalytics.operators.cleaning import (
     clean_listings,
     clean_listings_text,
 )
-from rentalytics.operators.layout import spread_for_cpu
 from rentalytics.schemas import (
     CLEAN_CALENDAR_TYPES,
     CLEAN_LISTINGS_TYPES,
@@ -62,7 +61,7 @@ def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame |
         if profile == "typed" and num_files is not None:
             write_csv_compacted(tables[name], paths[name], num_files, mode)
         else:
-            write_csv(spread_for_cpu(tables[name]), paths[name], mode)
+            write_csv(tables[name], paths[name], mode)
 
     # The tables are independent plans; submitting them from threads lets
     # Spark run them as concurrent jobs instead of one after another.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalytics.operators import demand
 from rentalytics.plans import inputs
 from rentalytics.plans.inputs import WITH_CLEAN_TABLES
+from rentalytics.sources.tables import read_table
 
 
 def calendar_month_names(spark: SparkSession, root: str) -> DataFrame:
@@ -127,3 +128,29 @@ SELECT L.property_type, month(C.date)::INTEGER AS month, count(*)::BIGINT AS nig
   count_if(NOT C.available)::BIGINT AS booked_nights,
   count_if(NOT C.available) / count(*) AS occupancy
 FROM C JOIN L ON C.listing_id = L.id WHERE C.date IS NOT NULL GROUP BY 1, 2"""
+
+
+def latest_calendar_state(spark: SparkSession, root: str) -> DataFrame:
+    return demand.latest_calendar_state(read_table(spark, root, "calendar_scrapes"))
+
+
+LATEST_CALENDAR_STATE_SQL = """
+SELECT listing_id, date, available, price, scraped_on, observation_id FROM calendar_scrapes
+QUALIFY row_number() OVER (PARTITION BY listing_id, date
+                           ORDER BY scraped_on DESC, observation_id DESC) = 1"""
+
+
+def longest_vacancy(spark: SparkSession, root: str) -> DataFrame:
+    return demand.longest_vacancy(read_table(spark, root, "calendar_scrapes"),
+                                  inputs.listings(spark, root))
+
+
+LONGEST_VACANCY_SQL = f"""{inputs.WITH_CLEAN_TABLES},
+O AS (SELECT listing_id, TRY_CAST(date AS DATE) AS night FROM ({LATEST_CALENDAR_STATE_SQL})
+      WHERE available = 't' AND listing_id IN (SELECT id FROM L)),
+R AS (SELECT listing_id, min(night) AS vacant_from, max(night) AS vacant_to,
+        count(*)::INTEGER AS vacant_nights
+      FROM (SELECT *, night - (row_number() OVER (PARTITION BY listing_id ORDER BY night))::INTEGER AS run
+            FROM O) GROUP BY listing_id, run)
+SELECT * FROM R QUALIFY row_number() OVER (PARTITION BY listing_id
+                                           ORDER BY vacant_nights DESC, vacant_from) = 1"""

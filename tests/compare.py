@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("listings", "calendar", "reviews", "sentiment_lexicon")
+TABLES = ("listings", "calendar", "calendar_scrapes", "reviews", "sentiment_lexicon")
 
 
 # DuckDB result types and the Spark types they stand for.

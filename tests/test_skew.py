@@ -1,35 +1,25 @@
-"""Joins that meet raw fact rows stay correct whichever keys are split off as
-hot, and keep the hot keys out of the shuffle."""
+"""Joins that meet raw fact rows deal out the rows of a hot key."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from rentalytics.operators import demand
+from rentalytics.operators.layout import salted_join
 from rentalytics.operators.sentiment import score_reviews
 from rentalytics.plans import inputs
 from tests.compare import rows_equal, spark_rows
 
 
-@pytest.mark.parametrize("hot_keys", [0, 1, 3, 100000])
-def test_days_since_last_booking_any_split(spark, odd, hot_keys):
-    calendar, listings = inputs.calendar(spark, odd), inputs.listings(spark, odd)
-    baseline = spark_rows(demand.days_since_last_booking(calendar, listings, hot_keys=1000))
-    got = spark_rows(demand.days_since_last_booking(calendar, listings, hot_keys=hot_keys))
-    assert got[0] == baseline[0]
-    assert rows_equal(got[1], baseline[1]) is None
-
-
-def test_hot_listing_skips_the_shuffle(spark, odd):
+def test_latest_booking_join_scans_the_calendar_twice(spark, odd):
     calendar, listings = inputs.calendar(spark, odd), inputs.listings(spark, odd)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = demand.days_since_last_booking(calendar, listings, hot_keys=1)
+        df = demand.days_since_last_booking(calendar, listings)
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "SortMergeJoin" in plan
+    assert plan.count("calendar.parquet") == 2
 
 
 def test_repeated_review_join_back(spark, odd):
@@ -44,17 +34,23 @@ def test_repeated_review_join_back(spark, odd):
     assert rows_equal(joined[1], inline[1]) is None
 
 
-def test_tied_counts_split_consistently(spark):
-    """Many keys share the count at the split boundary; every fact is joined
-    exactly once whichever tied keys fall into the hot set."""
-    from rentalytics.operators.layout import split_hot_join
-
-    facts = spark.range(0, 6000).select((F.col("id") % 60).alias("k"), F.col("id").alias("v"))
-    facts = facts.repartition(7)
-    per_key = (facts.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("label", F.concat(F.lit("key-"), F.col("k").cast("string"))))
-    for hot in (1, 13, 59):
-        joined = split_hot_join(facts, per_key, "k", "n", hot)
-        assert joined.count() == 6000
-        assert joined.select("v").distinct().count() == 6000
-        assert joined.where(F.col("label") != F.concat(F.lit("key-"), F.col("k").cast("string"))).count() == 0
+def test_scores_do_not_depend_on_ids(spark):
+    """Rows without an id stay, and rows that share one keep their own label,
+    whatever the size of the lexicon."""
+    reviews = spark.createDataFrame([(None, "good"), (1, "good"), (1, "bad bad"), (2, None)],
+                                    "id BIGINT, comments STRING")
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -1)], "word STRING, weight INT")
+    for inline in (10, 0):
+        got = [tuple(r) for r in score_reviews(reviews, lexicon, max_inline_words=inline).collect()]
+        assert sorted(got, key=str) == sorted(
+            [(None, "good", "positive"), (1, "good", "positive"), (1, "bad bad", "negative"),
+             (2, None, None)], key=str)
+
+
+def test_salted_join_keeps_every_fact_once(spark):
+    facts = spark.range(6000).select((F.col("id") % 7 % 3).alias("k"), F.col("id").alias("v"))
+    per_key = spark.range(2).select(F.col("id").alias("k"), F.col("id").alias("label"))
+    for how, rows in (("inner", facts.where("k < 2").count()), ("left", 6000)):
+        joined = salted_join(facts, per_key, "k", F.col("v"), how)
+        assert joined.count() == joined.select("v").distinct().count() == rows
+        assert joined.where("label != k").count() == 0
