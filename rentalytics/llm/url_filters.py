@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentalytics.llm.components import checkpoint
 from rentalytics.sources.tables import read_table
 
 
@@ -146,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES,
     judged = (pages.select("page_id", host(F.col("url")).alias("host"),
                            path(F.col("url")).alias("path"))
               .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)))
-    universe = listed_hosts(judged.select(F.col("host").alias("key")), unwanted).checkpoint()
+    universe = checkpoint(listed_hosts(judged.select(F.col("host").alias("key")), unwanted))
     cascade = build_cascade(universe)
     if cascade is None:
         blocked = universe.where("listed").select(F.col("key").alias("host"), F.lit(True).alias("on_list"))
