@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from rentalytics.plans.workspace import shared_dir
 
 
+#: Lets Spark delete a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and go on from
-    there, so that a lost executor costs no earlier step."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+    there, so that a lost executor costs no earlier step.  The shuffle files
+    that led to it are of no more use and freed at once."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        # A DataFrame takes this setting when it is made, hence the select.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def _to_lowest(links: DataFrame, larger: bool) -> DataFrame:
