@@ -1,10 +1,9 @@
 """The whole cleaning job: raw listings, calendar and reviews to clean CSV
 folders that the analyses read back.
 
-``typed`` writes the typed clean listings and calendar with a fixed file
-count per table; ``text`` writes the text-profile tables with one file per
-partition (spread over all cores when the input has fewer partitions, so
-the unsplittable multi-line files can be read back in parallel).  Reviews
+``typed`` writes the typed clean listings and calendar, ``text`` the
+text-profile tables, each with the number of files that the caller asks for
+or with one per partition.  Reviews
 are copied unchanged in both.  The three writes are independent plans, run
 as concurrent jobs, with no shuffle apart from the repartition that fixes
 the file count.  Listings removed by cleaning keep their calendar and
@@ -42,8 +41,7 @@ def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame |
     ``reviews`` folders under ``dst``; reviews are skipped when None.  With
     ``mode="overwrite"`` earlier output in those folders is replaced, at the
     caller's request; by default an existing folder is an error.  With
-    ``num_files`` None every table keeps one file per partition; the typed
-    profile defaults to one file per table.  Returns the folder of each
+    ``num_files`` None every table keeps one file per partition.  Returns the folder of each
     table."""
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
@@ -58,7 +56,7 @@ def clean_dataset(listings: DataFrame, calendar: DataFrame, reviews: DataFrame |
     paths = {name: f"{base}/{name}" for name in tables}
 
     def write(name: str) -> None:
-        if profile == "typed" and num_files is not None:
+        if num_files is not None:
             write_csv_compacted(tables[name], paths[name], num_files, mode)
         else:
             write_csv(tables[name], paths[name], mode)

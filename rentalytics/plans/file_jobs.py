@@ -1,8 +1,8 @@
 """Jobs that write files: the cleaning job in both profiles and the
 end-to-end run from raw tables through written clean files to demand.
 
-Output goes to a new folder under the session's shared checkpoint folder
-(``rentalytics.plans.workspace``); the returned DataFrames read the written
+Output goes to the folder ``dst``, or without one to a new folder under the
+session's shared checkpoint folder (``rentalytics.plans.workspace``); the returned DataFrames read the written
 files back, so they also prove the files are complete.
 """
 
@@ -20,23 +20,25 @@ from rentalytics.schemas import CLEAN_CALENDAR_TYPES, CLEAN_LISTINGS_TYPES
 from rentalytics.sources.text_files import read_clean_csv
 
 
-def clean_dataset_typed(spark: SparkSession, root: str, num_files: int = 1) -> DataFrame:
+def clean_dataset_typed(spark: SparkSession, root: str, dst: str | None = None,
+                        num_files: int | None = 1, mode: str = "errorifexists") -> DataFrame:
     """Run the typed cleaning job on the raw tables under ``root`` and return
     the clean listings read back from the written folder."""
-    dst = run_dir(spark, "clean-typed")
+    dst = dst or run_dir(spark, "clean-typed")
     clean_dataset(inputs.raw_listings(spark, root), inputs.raw_calendar(spark, root),
-                  inputs.reviews(spark, root), dst, "typed", num_files)
+                  inputs.reviews(spark, root), dst, "typed", num_files, mode)
     return read_clean_dataset(spark, dst, "typed")[0]
 
 
 CLEAN_DATASET_TYPED_SQL = inputs.CLEAN_LISTINGS_SQL
 
 
-def clean_dataset_text(spark: SparkSession, root: str) -> DataFrame:
+def clean_dataset_text(spark: SparkSession, root: str, dst: str | None = None,
+                       num_files: int | None = None, mode: str = "errorifexists") -> DataFrame:
     """Run the text-profile cleaning job and return its listings read back."""
-    dst = run_dir(spark, "clean-text")
+    dst = dst or run_dir(spark, "clean-text")
     clean_dataset(inputs.raw_listings(spark, root), inputs.raw_calendar(spark, root),
-                  inputs.reviews(spark, root), dst, "text", None)
+                  inputs.reviews(spark, root), dst, "text", num_files, mode)
     return read_clean_dataset(spark, dst, "text")[0]
 
 

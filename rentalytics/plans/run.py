@@ -1,4 +1,5 @@
 """Run one job over a folder of raw tables and write its result as Parquet.
+The cleaning jobs write their clean tables to the output folder instead.
 
     spark-submit --py-files rentalytics.zip rentalytics/plans/run.py property_demand /data/market /out/demand
     python -m rentalytics.plans.run --list
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
-    parser.add_argument("output", nargs="?", help="Parquet folder for the result")
+    parser.add_argument("output", nargs="?", help="folder for the result")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--mode", default="errorifexists",
                         help="write mode for the output (default: errorifexists)")
@@ -56,7 +57,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"rentalytics-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.tables).write.mode(args.mode).parquet(args.output)
+    job = jobs[args.job]
+    if "dst" in inspect.signature(job).parameters:
+        job(spark, args.tables, dst=args.output, mode=args.mode)
+        return
+    job(spark, args.tables).write.mode(args.mode).parquet(args.output)
 
 
 if __name__ == "__main__":

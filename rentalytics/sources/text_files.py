@@ -12,6 +12,10 @@ field and an empty string is ``""``.  On reading, only an unquoted empty field
 maps to NULL (the reader's null marker is a NUL character, so the one text
 that cannot survive is a value consisting of exactly one NUL).
 
+A folder's files may differ in the order and number of their columns: each is
+bound by its own header.  Raw rows with more or fewer fields than the header
+fail the read, unless the caller asks for Spark's ``PERMISSIVE`` mode.
+
 Quoted fields may span lines, so the readers use ``multiLine``; such files
 cannot be split, and large tables should be written as many files.
 """
@@ -19,6 +23,8 @@ cannot be split, and large tables should be written as many files.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +42,10 @@ from rentalytics.schemas import (
 # as an unquoted field, so only truly empty unquoted fields become NULL.
 NULL_MARKER = "\u0000"
 
+# Second column of a one-column table's clean files: without it, a NULL would
+# be a blank line, which readers skip.
+ROW_MARK = "_row"
+
 _COMMON = {
     "header": True,
     "quote": '"',
@@ -51,57 +61,80 @@ def _cast_by_name(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         for c in df.columns])
 
 
+def _files_by_header(spark: SparkSession, path: str, options: Mapping) -> list[list[str]]:
+    """The files under ``path``, those with the same header together.  Only
+    names and first lines are read."""
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files)
+        for file, header in zip(files, headers):
+            groups.setdefault(header, []).append(file)
+    return [groups[h] for h in sorted(groups, key=lambda h: (-len(h), h)) if h]
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
                    types: Mapping[str, str] | None = None, multi_line: bool = True,
                    null_marker: str | None = None, mode: str = "PERMISSIVE",
-                   infer_schema: bool = False) -> DataFrame:
+                   infer_schema: bool = False, one_header: bool = False) -> DataFrame:
     """Read delimited files with a header line, binding columns by header
     name and casting the names in ``types``; other columns stay STRING, or
     get Spark's inferred type with ``infer_schema`` (an extra pass over the
     files, and text such as ``02134`` then loses its leading zero).
 
+    Columns that a file lacks are NULL in its rows.  ``one_header`` is for
+    folders whose files all have the same header: their headers are not looked
+    up first, and a file with another one fails the read.
+
     With ``null_marker`` None an empty field reads as NULL (raw files); with
     a marker, an empty quoted field reads as an empty string (clean files)."""
     options = dict(_COMMON, sep=sep, multiLine=multi_line, inferSchema=infer_schema,
                    mode=mode)
     if null_marker is not None:
         options.update(nullValue=null_marker, emptyValue="")
-    df = spark.read.options(**options).csv(path)
+    if one_header:
+        df = spark.read.options(**options, enforceSchema=False).csv(path)
+    else:
+        names = dict(options, inferSchema=False)
+        parts = [spark.read.options(**options).csv(files)
+                 for files in _files_by_header(spark, path, names)]
+        df = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+              if parts else spark.read.options(**options).csv(path))
     return _cast_by_name(df, types or {})
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
-             infer_schema: bool = False) -> DataFrame:
+             infer_schema: bool = False, mode: str = "FAILFAST") -> DataFrame:
     """Comma-separated raw files with a header."""
-    return read_delimited(spark, path, ",", types, infer_schema=infer_schema)
+    return read_delimited(spark, path, ",", types, infer_schema=infer_schema, mode=mode)
 
 
 def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
-             infer_schema: bool = False) -> DataFrame:
+             infer_schema: bool = False, mode: str = "FAILFAST") -> DataFrame:
     """Tab-separated raw files with a header."""
-    return read_delimited(spark, path, "\t", types, infer_schema=infer_schema)
+    return read_delimited(spark, path, "\t", types, infer_schema=infer_schema, mode=mode)
 
 
 def read_raw_listings(spark: SparkSession, path: str, sep: str = "\t",
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool = True, mode: str = "FAILFAST") -> DataFrame:
     """Raw listings files: ``id`` BIGINT, ``bathrooms`` DOUBLE,
     ``number_of_reviews`` INT, every other column STRING."""
-    return read_delimited(spark, path, sep, RAW_LISTINGS_TYPES, multi_line)
+    return read_delimited(spark, path, sep, RAW_LISTINGS_TYPES, multi_line, mode=mode)
 
 
 def read_raw_calendar(spark: SparkSession, path: str, sep: str = "\t",
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool = True, mode: str = "FAILFAST") -> DataFrame:
     """Raw calendar files: ``listing_id`` BIGINT, every other column STRING.
     Feeds known to have no line breaks inside fields can pass
     ``multi_line=False``, so that large files split across tasks."""
-    return read_delimited(spark, path, sep, RAW_CALENDAR_TYPES, multi_line)
+    return read_delimited(spark, path, sep, RAW_CALENDAR_TYPES, multi_line, mode=mode)
 
 
 def read_raw_reviews(spark: SparkSession, path: str, sep: str = "\t",
-                     multi_line: bool = True) -> DataFrame:
+                     multi_line: bool = True, mode: str = "FAILFAST") -> DataFrame:
     """Raw review files, multi-line quoted comments included: ``listing_id``,
     ``id`` and ``reviewer_id`` BIGINT, every other column STRING."""
-    return read_delimited(spark, path, sep, RAW_REVIEWS_TYPES, multi_line)
+    return read_delimited(spark, path, sep, RAW_REVIEWS_TYPES, multi_line, mode=mode)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -110,6 +143,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     An existing ``path`` is an error unless the caller asks Spark to replace
     its content with ``mode="overwrite"``; the writer removes nothing on its
     own."""
+    if len(df.columns) == 1:
+        df = df.withColumn(ROW_MARK, F.lit(1))
     (df.write.mode(mode)
      .options(**_COMMON, sep=",", nullValue="", quoteAll=False)
      .csv(path))
@@ -117,7 +152,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def write_csv_compacted(df: DataFrame, path: str, num_files: int = 1,
                         mode: str = "errorifexists") -> None:
-    """``write_csv`` with exactly ``num_files`` data files.  ``repartition``
+    """``write_csv`` with ``num_files`` data files; parts without rows get no
+    file, so a table of very few rows can have fewer.  ``repartition``
     (not ``coalesce``) keeps the upstream stages fully parallel; only the
     final write runs in ``num_files`` tasks."""
     write_csv(df.repartition(num_files), path, mode)
@@ -129,8 +165,8 @@ def read_clean_csv(spark: SparkSession, path: str, types: Mapping[str, str],
     column name.  Malformed files fail the read instead of losing rows.
     ``multi_line=False`` is for tables without text columns, whose records
     cannot span lines: their files are then split across tasks."""
-    return read_delimited(spark, path, ",", types, multi_line=multi_line,
-                          null_marker=NULL_MARKER, mode="FAILFAST")
+    return read_delimited(spark, path, ",", types, multi_line=multi_line, null_marker=NULL_MARKER,
+                          mode="FAILFAST", one_header=True).drop(ROW_MARK)
 
 
 def read_cleaned(spark: SparkSession, root: str,

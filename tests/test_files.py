@@ -7,6 +7,8 @@ import glob
 import os
 import tempfile
 
+import pytest
+
 from rentalytics.operators.cleaning import clean_listings
 from rentalytics.plans.clean_dataset import clean_dataset, read_clean_dataset
 from rentalytics.sources import text_files
@@ -135,3 +137,37 @@ def test_inferred_types_are_opt_in(spark):
     assert [r.zipcode for r in plain.orderBy("id").collect()] == ["02134", "02135"]
     inferred = text_files.read_csv(spark, path, infer_schema=True)
     assert dict(inferred.dtypes)["bathrooms"] == "double"
+
+
+def _write(folder, name, text):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def test_each_raw_file_is_bound_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="mixed-")
+    _write(folder, "a.tsv", "listing_id\tdate\tavailable\tprice\n1\t2020-01-01\tt\t$5.00\n")
+    _write(folder, "b.tsv", "price\textra\tavailable\tlisting_id\tdate\n$6.00\tx\tf\t2\t2020-01-02\n")
+    _write(folder, "c.tsv", "date\tlisting_id\n2020-01-03\t3\n")
+    df = text_files.read_raw_calendar(spark, folder)
+    rows = df.select("listing_id", "date", "available", "price", "extra").orderBy("listing_id")
+    assert [tuple(r) for r in rows.collect()] == [
+        (1, "2020-01-01", "t", "$5.00", None), (2, "2020-01-02", "f", "$6.00", "x"),
+        (3, "2020-01-03", None, None, None)]
+
+
+@pytest.mark.parametrize("row", ["1\t2020-01-01\tt\t$5.00\tmore", "1\t2020-01-01"])
+def test_ragged_raw_rows_fail_unless_permitted(spark, row):
+    folder = tempfile.mkdtemp(prefix="ragged-")
+    _write(folder, "a.tsv", f"listing_id\tdate\tavailable\tprice\n{row}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        text_files.read_raw_calendar(spark, folder).collect()
+    assert text_files.read_raw_calendar(spark, folder, mode="PERMISSIVE").count() == 1
+
+
+def test_one_column_table_keeps_its_nulls(spark):
+    folder = tempfile.mkdtemp(prefix="one-") + "/out"
+    text_files.write_csv(spark.createDataFrame([("a",), (None,), ("",)], "v STRING"), folder)
+    back = text_files.read_clean_csv(spark, folder, {})
+    assert back.columns == ["v"]
+    assert sorted(map(repr, (r.v for r in back.collect()))) == ["''", "'a'", "None"]
