@@ -46,6 +46,9 @@ NULL_MARKER = "\u0000"
 # be a blank line, which readers skip.
 ROW_MARK = "_row"
 
+# Column for the text of a malformed record.
+MALFORMED = "_malformed"
+
 _COMMON = {
     "header": True,
     "quote": '"',
@@ -95,6 +98,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",",
     if one_header:
         df = spark.read.options(**options, enforceSchema=False).csv(path)
     else:
+        # With pruning, ragged rows would pass wherever few columns are used.
+        options["columnPruning"] = False
         names = dict(options, inferSchema=False)
         parts = [spark.read.options(**options).csv(files)
                  for files in _files_by_header(spark, path, names)]
@@ -109,6 +114,27 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     return read_delimited(spark, path, ",", types, infer_schema=infer_schema, mode=mode)
 
 
+def read_well_formed(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
+                     sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """The rows of raw files, and their malformed records set aside: those
+    with more or fewer fields than their file's header, as text."""
+    options = dict(_COMMON, sep=sep, multiLine=True, columnPruning=False)
+    parts = []
+    for files in _files_by_header(spark, path, options):
+        header = spark.read.options(**options).csv(files[0]).schema
+        parts.append(spark.read.options(**options, columnNameOfCorruptRecord=MALFORMED)
+                     .schema(header.add(MALFORMED, "string")).csv(files))
+    if not parts:
+        raise ValueError(f"no file with a header under {path}")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # Spark refuses to read the malformed text alone, as a count would; this
+    # is true of every row and has it read another column too.
+    any_row = F.length(F.concat(F.lit("x"), F.coalesce(F.col(f"`{rows.columns[0]}`"), F.lit("")))) > 0
+    well_formed = rows.where(F.col(MALFORMED).isNull() & any_row).drop(MALFORMED)
+    malformed = rows.where(F.col(MALFORMED).isNotNull() & any_row).select(MALFORMED)
+    return _cast_by_name(well_formed, types or {}), malformed
+
+
 def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
              infer_schema: bool = False, mode: str = "FAILFAST") -> DataFrame:
     """Tab-separated raw files with a header."""

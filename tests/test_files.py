@@ -165,6 +165,17 @@ def test_ragged_raw_rows_fail_unless_permitted(spark, row):
     assert text_files.read_raw_calendar(spark, folder, mode="PERMISSIVE").count() == 1
 
 
+def test_malformed_records_are_set_aside(spark):
+    folder = tempfile.mkdtemp(prefix="aside-")
+    _write(folder, "a.csv", 'id,name\n1,"a,\nb"\n2\n3,c,d\n')
+    _write(folder, "b.csv", "name,id\ne,4\n,5\n")
+    rows, malformed = text_files.read_well_formed(spark, folder, {"id": "bigint"})
+    assert sorted((r.id, r.name) for r in rows.select("id", "name").collect()) == [
+        (1, "a,\nb"), (4, "e"), (5, None)]
+    assert rows.select("id").count() == 3
+    assert sorted(r[0].strip() for r in malformed.collect()) == ["2", "3,c,d"]
+
+
 def test_one_column_table_keeps_its_nulls(spark):
     folder = tempfile.mkdtemp(prefix="one-") + "/out"
     text_files.write_csv(spark.createDataFrame([("a",), (None,), ("",)], "v STRING"), folder)
