@@ -6,11 +6,12 @@ sets agree on each with a chance equal to their Jaccard similarity.
 
 Several independent trees find candidates.  A tree's root sends every document
 along the path of one minwise token, to where the documents with the same
-token meet.  Where few meet, all of them are compared.  A document that mostly
-meets crowds is compared there with the one whose tokens are the most common,
-which among copies is the text they were made from.  Those that are not
-similar to it branch again by further tokens.  Links are confirmed on the full
-sets.
+token meet.  Where few meet, all of them are compared.  A crowd is compared
+with the one whose tokens are the most common, which among copies is the text
+they were made from, and branches again by further tokens.  Documents that are
+linked already need no comparison with each other, but go on as partners for
+the rest: a crowd ends when all but a few of its members are linked, and these
+few are compared with everyone.  Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -34,16 +35,20 @@ TOKENS = 64
 #: Trees; two sets of the least similarity miss each other at every root with
 #: a chance of 0.25 ** TREES.
 TREES = 16
-#: A crowd branches by one further token, and one in so many by a second: as
-#: many branches as the inverse of the least similarity, so that the paths of
-#: less similar documents die out and those of similar ones do not.
-SECOND_BRANCH = 3
-#: Documents of a node that are compared exhaustively, at most; more make a
-#: crowd.
+#: A crowd branches by one further token, and one in so many by a second.
+#: These 1.5 branches are more than the inverse of the least similarity: the
+#: common paths of two sets of that similarity die out in a tree with a chance
+#: of 2/3 however deep it grows, and in all trees with one of 0.0015.
+SECOND_BRANCH = 2
+#: Documents of a node that are compared with all others there, at most; more
+#: make a crowd.
 SMALL_NODE = 32
 #: A document that meets few others at so many roots needs no crowds: it
 #: misses a similar one at all of them with a chance of 0.25 ** QUIET_ROOTS.
 QUIET_ROOTS = 8
+#: Times that crowds branch before full sets are made for those left in them:
+#: documents that share no more than a frequent phrase have parted by then.
+EARLY_BRANCHES = 2
 #: Share of equal tokens from which a pair is confirmed on full sets: over
 #: four standard deviations below the least similarity.
 MIN_AGREEMENT = 0.5
@@ -111,12 +116,32 @@ def agreement(left: Column, right: Column) -> Column:
     return F.aggregate(same, F.lit(0), lambda n, x: n + x) / TOKENS
 
 
-def _meet(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows (set_id, node) of nodes where few documents meet, and of crowds."""
-    sizes = rows.groupBy("node").count().where("count > 1")
-    rows = checkpoint(rows.join(sizes, "node"))
-    return (rows.where(F.col("count") <= SMALL_NODE).drop("count"),
-            rows.where(F.col("count") > SMALL_NODE).drop("count"))
+def _meet(rows: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows (set_id, node) with each set's group, of nodes where few sets are
+    outside the largest group (``main``), and of crowds.  ``groups`` (node,
+    component) are the sets linked so far; any other set is its own group.
+    Nodes with a single group need no comparison and are left out."""
+    if groups is None:
+        rows = rows.withColumn("group", F.col("set_id"))
+        sizes = rows.groupBy("node").agg((F.count("*") - 1).alias("outside"), F.min("group").alias("main"))
+    else:
+        rows = (rows.join(groups.toDF("set_id", "group"), "set_id", "left")
+                .withColumn("group", F.coalesce("group", "set_id")))
+        sizes = (rows.groupBy("node", "group").count().groupBy("node")
+                 .agg((F.sum("count") - F.max("count")).alias("outside"),
+                      F.max(F.struct("count", "group"))["group"].alias("main")))
+    rows = checkpoint(rows.join(sizes.where("outside > 0"), "node"))
+    return (rows.where(F.col("outside") < SMALL_NODE).drop("outside"),
+            rows.where(F.col("outside") >= SMALL_NODE).drop("outside", "main"))
+
+
+def _branch(crowds: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The nodes (set_id, node) that the members of crowds go on to."""
+    token = lambda i: F.get("tokens", F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int"))
+    second = F.when(F.pmod(F.xxhash64("node"), F.lit(SECOND_BRANCH)) == 0,
+                    F.xxhash64("node", F.lit(1), token(1)))
+    return crowds.join(tokens, "set_id").select("set_id", F.explode(F.array_compact(F.array(
+        F.xxhash64("node", F.lit(0), token(0)), second))).alias("node"))
 
 
 def _agreeing(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -129,9 +154,11 @@ def _agreeing(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _pairs(few: DataFrame, tokens: DataFrame) -> DataFrame:
-    """All pairs of sets that meet and may be similar."""
-    return _agreeing(few.alias("x").join(few.alias("y"), "node").where("x.set_id < y.set_id")
-                     .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), tokens)
+    """All pairs of sets of different groups that meet and may be similar."""
+    met = few.where("group != main").alias("x").join(few.alias("y"), "node").where(
+        "x.group != y.group AND (y.group = y.main OR x.set_id < y.set_id)")
+    return _agreeing(met.select(F.least("x.set_id", "y.set_id").alias("a"),
+                                F.greatest("x.set_id", "y.set_id").alias("b")), tokens)
 
 
 def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -145,40 +172,32 @@ def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
                      items: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """Links (a, b) between members of crowds and their centres, and all
-    candidate pairs found there.  A centre is one of the members with the most
-    common tokens, another in every crowd.  Members that are linked to their
-    best centre go no further."""
-    links = pairs = None
-    add = lambda all_rows, new: new if all_rows is None else all_rows.union(new)
+    """Groups (node, component) of members of crowds that are linked through
+    centres, and all candidate pairs found there.  A centre is one of the
+    members with the most common tokens, another in every crowd."""
+    groups = pairs = None
     if crowds.isEmpty():
         return None, None
     ids = crowds.select("set_id").distinct()
     members = checkpoint(tokens.join(ids, "set_id", "left_semi"))
-    items = checkpoint(items.join(ids, "set_id", "left_semi"))
     each = members.select("set_id", F.posexplode("tokens").alias("order", "token"))
-    common = (each.join(each.groupBy("order", "token").count(), ["order", "token"])
-              .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
-    crowds = checkpoint(crowds.join(common, "set_id"))
+    common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
+                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
     while not crowds.isEmpty():
-        centres = (crowds.groupBy("node")
-                   .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id"))["set_id"]
-                        .alias("centre")))
+        centres = (crowds.join(common, "set_id").groupBy("node")
+                   .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id", "group")).alias("c"))
+                   .select("node", F.col("c.set_id").alias("centre"), F.col("c.group").alias("of_centre")))
         others = checkpoint(crowds.join(centres, "node").where("set_id != centre"))
-        near = checkpoint(_agreeing(others.select("set_id", "centre").toDF("a", "b"), members))
+        near = checkpoint(_agreeing(others.where("group != of_centre").select("set_id", "centre")
+                                    .toDF("a", "b"), members))
         best = near.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
         found = checkpoint(confirmed(best, items))
-        links, pairs = add(links, found), add(pairs, near)
-        token = lambda i: F.get("tokens", F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int"))
-        second = F.when(F.pmod(F.xxhash64("node"), F.lit(SECOND_BRANCH)) == 0,
-                        F.xxhash64("node", F.lit(1), token(1)))
-        few, crowds = _meet(
-            others.join(found.select(F.col("a").alias("set_id")), "set_id", "left_anti")
-            .join(members, "set_id")
-            .select("set_id", "common", F.explode(F.array_compact(F.array(
-                F.xxhash64("node", F.lit(0), token(0)), second))).alias("node")))
-        pairs = add(pairs, _pairs(few, members))
-    return links, pairs
+        if not found.isEmpty():
+            groups = components(found if groups is None else found.union(groups))
+        few, crowds = _meet(_branch(others.select("set_id", "node"), members), groups)
+        near = near.union(checkpoint(_pairs(few, members)))
+        pairs = near if pairs is None else pairs.union(near)
+    return groups, pairs
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -193,20 +212,22 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     busy = crowds.groupBy("set_id").count().where(F.col("count") > TREES - QUIET_ROOTS)
     crowds = checkpoint(crowds.join(busy, "set_id", "left_semi"))
     pairs = checkpoint(_pairs(few, tokens))
+    for _ in range(EARLY_BRANCHES):
+        few, crowds = _meet(_branch(crowds.select("set_id", "node"), tokens))
+        pairs = pairs.union(checkpoint(_pairs(few, tokens)))
     used = (pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
             .union(crowds.select("set_id")).distinct())
     texts = docs.join(sets.join(used, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
     items = checkpoint(full_sets(texts).where(F.col("set_id").isNotNull())
                        .groupBy("set_id").agg(F.any_value("items").alias("items")))
     links, more = _links_in_crowds(crowds, tokens, items)
-    if more is not None:
-        pairs = checkpoint(pairs.union(more).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement").distinct())
+    pairs = checkpoint((pairs if more is None else pairs.union(more)).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement").distinct())
     ways = pairs.union(pairs.select("b", "a", "agreement"))
     best = ways.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
     best = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                      .distinct(), items)
-    links = checkpoint(best if links is None else links.union(best))
+    links = checkpoint(best if links is None else best.union(links))
     groups = components(links)
     rest = (pairs.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))

@@ -165,6 +165,18 @@ def test_a_crowd_of_copies_is_one_group(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_copies_of_copies_are_one_group(spark):
+    rng = random.Random(4)
+    texts = [[f"w{i}" for i in range(150)]]
+    while len(texts) < 400:
+        words = list(rng.choice(texts))
+        for at in rng.sample(range(5, 145, 10), 3):
+            words[at] = f"new{len(texts)}x{at}"
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+
+
 def test_scores(docs, rows):
     got = {r.doc_id: r for r in context_mixing.score_texts(docs).collect()}
     assert len(got) == len(rows) and all(r.score <= 0 and r.base_score < 0 for r in got.values())
