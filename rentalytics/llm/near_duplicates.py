@@ -43,9 +43,6 @@ SECOND_BRANCH = 2
 #: Documents of a node that are compared with all others there, at most; more
 #: make a crowd.
 SMALL_NODE = 32
-#: A document that meets few others at so many roots needs no crowds: it
-#: misses a similar one at all of them with a chance of 0.25 ** QUIET_ROOTS.
-QUIET_ROOTS = 8
 #: Times that crowds branch before full sets are made for those left in them:
 #: documents that share no more than a frequent phrase have parted by then.
 EARLY_BRANCHES = 2
@@ -209,8 +206,6 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", "tokens")
     few, crowds = _meet(tokens.select("set_id", F.explode(F.transform(
         F.slice("tokens", 1, TREES), lambda t, i: F.xxhash64(i, t))).alias("node")))
-    busy = crowds.groupBy("set_id").count().where(F.col("count") > TREES - QUIET_ROOTS)
-    crowds = checkpoint(crowds.join(busy, "set_id", "left_semi"))
     pairs = checkpoint(_pairs(few, tokens))
     for _ in range(EARLY_BRANCHES):
         few, crowds = _meet(_branch(crowds.select("set_id", "node"), tokens))

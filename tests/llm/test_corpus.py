@@ -177,6 +177,13 @@ def test_copies_of_copies_are_one_group(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_a_template_with_own_words_stays_in_its_group(spark):
+    template = [f"t{i}" for i in range(120)]
+    texts = [template] + [template + [f"own{n}x{i}" for i in range(37)] for n in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+
+
 def test_scores(docs, rows):
     got = {r.doc_id: r for r in context_mixing.score_texts(docs).collect()}
     assert len(got) == len(rows) and all(r.score <= 0 and r.base_score < 0 for r in got.values())
