@@ -10,6 +10,7 @@ holds its contents.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.llm.token_counts import count_tokens, model_file
+from rentalytics.llm.token_counts import model_file, token_ids
 from rentalytics.sources.tables import read_table
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
-#: Documents that are packed together; a task holds that many at a time.
+#: Documents that are packed together, and tokens after which a block ends
+#: sooner; a task holds that many at a time.
 DOCUMENTS_PER_BLOCK = 50_000
+TOKENS_PER_BLOCK = 20_000_000
+#: Rows that a task hands on together.
+ROWS_PER_BATCH = 2_000
 #: A sequence this long costs twice its length: attention grows with the square.
 DOUBLE_COST_LENGTH = 65_536
 
@@ -68,7 +73,9 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
     """Pack documents (doc_id, n_tokens) into sequences.
 
     Returns one row for each piece: doc_id, piece, first_token, n_tokens,
-    sequence_id, offset, capacity.  A document longer than the largest
+    sequence_id, offset, capacity.  Where documents come with their token
+    ``ids``, each row also has those of its piece, so that the rows of a
+    sequence_id, by offset, are the sequence.  A document longer than the largest
     capacity is cut into pieces of that size and a rest; all others are one
     piece.  Documents without tokens have one row without a sequence.  Every
     token is placed once.  Nothing is shuffled: each task packs its own rows,
@@ -76,6 +83,7 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
     """
     capacities = tuple(sorted(capacities))
     largest = capacities[-1]
+    with_ids = "ids" in items.columns
 
     def pack_block(block: pd.DataFrame, name: str) -> pd.DataFrame:
         tokens = block["n_tokens"].fillna(0).to_numpy(np.int64)
@@ -91,30 +99,35 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
         out.loc[full, "sequence_id"] = [f"{name}-{b}" for b in bins]
         out.loc[full, "offset"] = offsets
         out.loc[full, "capacity"] = sizes[bins] if len(bins) else []
+        if with_ids:
+            ids = block["ids"].to_numpy()
+            out["ids"] = [ids[r][a:a + k] if k else [] for r, a, k in zip(rows, piece * largest, n)]
         return out.astype({"sequence_id": object, "offset": "Int64", "capacity": "Int64"})
 
     def pack_partition(batches):
         waiting: list[pd.DataFrame] = []
-        held = block = 0
+        held = tokens = block = 0
         task = TaskContext.get().partitionId()
-        for batch in batches:
-            waiting.append(batch)
-            held += len(batch)
-            if held >= documents_per_block:
-                yield pack_block(pd.concat(waiting, ignore_index=True), f"{task}-{block}")
-                waiting, held, block = [], 0, block + 1
-        if held:
-            yield pack_block(pd.concat(waiting, ignore_index=True), f"{task}-{block}")
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                held += len(batch)
+                tokens += batch["n_tokens"].sum() if with_ids else 0
+            if held and (batch is None or held >= documents_per_block or tokens >= TOKENS_PER_BLOCK):
+                packed = pack_block(pd.concat(waiting, ignore_index=True), f"{task}-{block}")
+                waiting, held, tokens, block = [], 0, 0, block + 1
+                for at in range(0, len(packed), ROWS_PER_BATCH):
+                    yield packed[at:at + ROWS_PER_BATCH]
 
     key = items.schema["doc_id"].dataType.simpleString()
-    return items.select("doc_id", F.col("n_tokens").cast("long")).mapInPandas(
+    return items.select("doc_id", F.col("n_tokens").cast("long"), *["ids"] * with_ids).mapInPandas(
         pack_partition, f"doc_id {key}, piece long, first_token long, n_tokens long, "
-                        "sequence_id string, offset long, capacity long")
+                        "sequence_id string, offset long, capacity long" + ", ids array<int>" * with_ids)
 
 
 def pack_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``pack`` documents by the token counts of their texts."""
-    return pack(count_tokens(docs, model_path or model_file(), frequent=0))
+    """``pack`` the tokens of the documents' texts."""
+    return pack(token_ids(docs, model_path or model_file()))
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:

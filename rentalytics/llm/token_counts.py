@@ -15,6 +15,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ REMEMBERED_WORDS = 500_000
 
 #: A word with the spaces before it, or spaces before a line's end.
 WORD = re.compile(r" *[^ \n]+| +")
+#: The same, and newlines, which stand alone.
+PART = re.compile(r" *[^ \n]+| +|\n")
 SPACE_MARK = "▁"
 
 
@@ -85,6 +88,52 @@ class Lengths(dict):
         return sum(map(self.__getitem__, words(text))) + text.count("\n")
 
 
+class Ids(dict):
+    """Packed 32-bit token ids by word, as the words are met.  They are
+    forgotten when there are too many."""
+
+    def __init__(self, model: bytes, remembered: int = REMEMBERED_WORDS):
+        super().__init__()
+        self.encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.most = remembered
+
+    def __missing__(self, word: str) -> bytes:
+        if word == " ":
+            ids = self.encoder.encode("\n")[:1]
+        elif word == "\n":
+            ids = self.encoder.encode("\n")[1:]
+        elif word[0] == " ":
+            ids = self.encoder.encode(word[1:])
+        else:  # after a newline, as in Lengths
+            ids = self.encoder.encode("\n" + word)[2:]
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = packed = np.array(ids, np.int32).tobytes()
+        return packed
+
+    def encode(self, text: str) -> np.ndarray:
+        parts = PART.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
+        return np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32)
+
+
+def token_ids(docs: DataFrame, path: str) -> DataFrame:
+    """Each text's token ids by the SentencePiece model at ``path``, without
+    begin and end tokens: doc_id, n_tokens, ids."""
+    with open(path, "rb") as file:
+        model = file.read()
+    by_word = counts_by_word(model)
+
+    def start():
+        encode = Ids(model).encode if by_word else sentencepiece.SentencePieceProcessor(model_proto=model).encode
+
+        def apply(text):
+            ids = encode(text)
+            return len(ids), ids
+        return apply
+
+    return map_texts(docs, start, "n_tokens long, ids array<int>")
+
+
 def frequent_words(docs: DataFrame, most: int = FREQUENT_WORDS) -> list[str]:
     """About the ``most`` most frequent words of all texts.  A task counts its
     own words and reports the leading ones."""

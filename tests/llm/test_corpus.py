@@ -111,6 +111,16 @@ def test_packing_places_every_token_once(docs):
         assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1] <= capacity
 
 
+def test_packed_sequences_hold_the_texts_tokens(docs, rows):
+    path = token_counts.model_file()
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    got = {}
+    for r in sorted(packing.pack_texts(docs, path).collect(), key=lambda r: (r.doc_id, r.piece)):
+        assert len(r.ids) == r.n_tokens
+        got.setdefault(r.doc_id, []).extend(r.ids)
+    assert got == {i: library.encode(text or "") for i, text, *_ in rows}
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.Example.com/en/x?q", "https://www.example.com/en/", "http://b.net/es/1#x",
             "http://casino.example.org/", "http://fine.example.org/a", None, "no url", "x://adult-x.org"]
