@@ -25,6 +25,10 @@ def raw_calendar(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "calendar")
 
 
+def scrapes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "calendar_scrapes")
+
+
 def reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reviews")
 
