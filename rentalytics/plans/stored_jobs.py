@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.operators import audit
+from rentalytics.operators import audit, price_model, summaries
 from rentalytics.plans import inputs
 from rentalytics.plans.inputs import strict_date_sql
 from rentalytics.plans.workspace import run_dir
@@ -81,3 +81,46 @@ RAW_DATA_AUDIT_SQL = "\nUNION ALL ".join([
     _check_sql("reviews", "invalid_date", f"{strict_date_sql('date')} IS NULL"),
     _check_sql("reviews", "orphan", _ORPHAN_SQL),
     _repeated_sql("reviews")])
+
+
+def price_quantiles(spark: SparkSession, root: str, dst: str | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Store one small price summary per property type and month, and answer
+    every level of the report from the stored summaries."""
+    path = f"{(dst or run_dir(spark, 'prices')).rstrip('/')}/price_summaries"
+    write_tables({path: summaries.summarise_prices(inputs.calendar(spark, root),
+                                                   inputs.listings(spark, root))}, mode)
+    return summaries.price_quantiles(spark.read.parquet(path))
+
+
+def returning_guests(spark: SparkSession, root: str, dst: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Store one small guest summary per month, and count guests, returning
+    guests and all guests so far from the stored summaries."""
+    path = f"{(dst or run_dir(spark, 'guests')).rstrip('/')}/guest_summaries"
+    write_tables({path: summaries.summarise_guests(inputs.reviews(spark, root))}, mode)
+    return summaries.returning_guests(spark.read.parquet(path))
+
+
+# Exact counts; the job's are exact too as long as its summaries are not full.
+RETURNING_GUESTS_SQL = f"""
+WITH G AS (SELECT DISTINCT reviewer_id, date_trunc('month', {strict_date_sql('date')})::DATE AS month
+           FROM reviews WHERE {strict_date_sql('date')} IS NOT NULL),
+F AS (SELECT *, min(month) OVER (PARTITION BY reviewer_id) AS first FROM G)
+SELECT month, count(*)::BIGINT AS guests, count_if(first < month)::BIGINT AS returning_guests,
+  (sum(count_if(first = month)) OVER (ORDER BY month))::BIGINT AS guests_so_far
+FROM F GROUP BY month"""
+
+
+def nightly_price_model(spark: SparkSession, root: str, dst: str | None = None,
+                        mode: str = "errorifexists") -> DataFrame:
+    """Learn nightly prices from open nights, store the model, and return the
+    clean calendar with the price that the stored model predicts for every
+    night, booked ones included.  The error on held-out nights is stored
+    beside the model, as ``held_out_error``."""
+    path = (dst or run_dir(spark, "price-model")).rstrip("/")
+    calendar = inputs.calendar(spark, root)
+    price_model.fit(calendar).save(f"{path}/model", mode)
+    predicted = price_model.PriceModel.load(spark, f"{path}/model").predict(calendar)
+    write_tables({f"{path}/held_out_error": price_model.held_out_error(predicted)}, mode)
+    return predicted.drop("available")
