@@ -124,3 +124,28 @@ def booking_curve(scrapes: DataFrame, listings: DataFrame,
             .agg(F.sum("n").alias("known_nights"),
                  F.sum(F.when(F.col("booked"), F.col("n")).otherwise(0)).alias("booked_nights"))
             .withColumn("booked_share", F.col("booked_nights") / F.col("known_nights")))
+
+
+def apply_delivery(scrapes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Bring a stored calendar up to date with newly delivered scrapes.
+
+    The stored calendar has one row per listing and night, as its latest
+    observation told, and ``change``, what the last delivery did to the night:
+    ``new``, ``booked``, ``reopened``, ``repriced`` (open before and after) or
+    NULL.  Applying a delivery again changes no night."""
+    state = F.struct("scraped_on", "observation_id", "available", "price")
+    latest = scrapes.groupBy("listing_id", "date").agg(F.max(state).alias("seen"))
+    if stored is None:
+        nights = latest.withColumn("before", F.lit(None).cast(latest.schema["seen"].dataType))
+    else:
+        nights = latest.join(stored.select("listing_id", "date", state.alias("before")),
+                             ["listing_id", "date"], "full")
+    before, after = F.col("before"), F.col("after")
+    was_open, is_open = (is_exactly(s["available"], "t") for s in (before, after))
+    change = (F.when(before.isNull(), "new")
+              .when(was_open & ~is_open, "booked").when(~was_open & is_open, "reopened")
+              .when(was_open & is_open & ~digits_to_int(before["price"]).eqNullSafe(digits_to_int(after["price"])),
+                    "repriced"))
+    return (nights.withColumn("after", F.greatest("before", "seen"))
+            .select("listing_id", "date", "after.available", "after.price", "after.scraped_on",
+                    "after.observation_id", change.alias("change")))

@@ -11,7 +11,7 @@ back to the reviews.  Both ways give every row the same score.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.sentiment import label_from_score, token_pairs, token_score, tokens
@@ -108,3 +108,33 @@ def monthly_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (score_reviews(reviews, lexicon)
             .groupBy(review_month("date").alias("month"), "sentiment")
             .agg(F.count(F.lit(1)).alias("reviews")))
+
+
+def top_complaints(reviews: DataFrame, listings: DataFrame, lexicon: DataFrame,
+                   places: int = 3) -> DataFrame:
+    """The negative words that most reviews of each property type mention:
+    property_type, place (equal counts in alphabetical order), complaint,
+    reviews and review_share, of all the type's reviews.
+
+    A word right after a negator is no complaint.  Copies of a review count
+    once, and so does a word within a review.  Reviews are counted per listing
+    and word before the join with the listings."""
+    negative = lexicon.where(F.col("weight") < 0).select("word")
+    plain = F.transform(F.filter(token_pairs("comments"), lambda t: ~t["negated"]), lambda t: t["word"])
+    small = [r.word for r in negative.limit(MAX_INLINE_WORDS + 1).collect()]
+    if len(small) <= MAX_INLINE_WORDS:  # fewer words to carry on
+        plain = F.array_intersect(plain, F.lit(small).cast("array<string>"))
+    # NULL stands for the review itself, so that all are counted as well.
+    words = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(plain, F.array().cast("array<string>")))
+    counts = (reviews.select("id", "listing_id", F.explode(words).alias("word")).distinct()
+              .groupBy("listing_id", "word").agg(F.count("*").alias("n"))
+              .join(listings.select(F.col("id").alias("listing_id"), "property_type"), "listing_id")
+              .groupBy("property_type", "word").agg(F.sum("n").alias("reviews")))
+    every = counts.where(F.col("word").isNull()).select(F.col("property_type").alias("_type"),
+                                                        F.col("reviews").alias("_all"))
+    ranked = Window.partitionBy("property_type").orderBy(F.desc("reviews"), "complaint")
+    return (counts.join(negative, "word").withColumnRenamed("word", "complaint")
+            .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= places)
+            .join(every, F.col("property_type").eqNullSafe(F.col("_type")))
+            .select("property_type", "place", "complaint", "reviews",
+                    (F.col("reviews") / F.col("_all")).alias("review_share")))

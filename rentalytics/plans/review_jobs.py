@@ -123,3 +123,23 @@ REVIEWER_ACTIVITY_SQL = """
 SELECT reviewer_id, count(*)::BIGINT AS review_rows,
   count(DISTINCT listing_id)::BIGINT AS listings_reviewed
 FROM reviews GROUP BY 1"""
+
+
+def top_complaints(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.top_complaints(inputs.reviews(spark, root), inputs.listings(spark, root),
+                                    inputs.lexicon(spark, root))
+
+
+TOP_COMPLAINTS_SQL = WITH_CLEAN_TABLES + """,
+R AS (SELECT DISTINCT ON (r.id) r.id, L.property_type, regexp_extract_all(lower(comments), '[a-z]+') AS t
+      FROM reviews r JOIN L ON r.listing_id = L.id),
+W AS (SELECT DISTINCT id, property_type, t[i] AS complaint
+      FROM (SELECT *, unnest(range(1, len(t) + 1)) AS i FROM R)
+      WHERE t[i] IN (SELECT word FROM sentiment_lexicon WHERE weight < 0)
+        AND (i = 1 OR t[i - 1] NOT IN ('not', 'no', 'never'))),
+P AS (SELECT property_type, complaint, count(*) AS reviews,
+        row_number() OVER (PARTITION BY property_type ORDER BY count(*) DESC, complaint)::INTEGER AS place
+      FROM W GROUP BY 1, 2)
+SELECT property_type, place, complaint, reviews::BIGINT AS reviews,
+  reviews / (SELECT count(*) FROM R WHERE R.property_type IS NOT DISTINCT FROM P.property_type) AS review_share
+FROM P WHERE place <= 3"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.operators import audit, price_model, summaries
+from rentalytics.operators import audit, price_model, scrapes, segments, summaries
 from rentalytics.plans import inputs
 from rentalytics.plans.inputs import strict_date_sql
 from rentalytics.plans.workspace import run_dir
@@ -124,3 +124,56 @@ def nightly_price_model(spark: SparkSession, root: str, dst: str | None = None,
     predicted = price_model.PriceModel.load(spark, f"{path}/model").predict(calendar)
     write_tables({f"{path}/held_out_error": price_model.held_out_error(predicted)}, mode)
     return predicted.drop("available")
+
+
+def market_segments(spark: SparkSession, root: str, dst: str | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Each clean listing's market segment.  The segments' profiles are stored
+    as ``segment_profiles``."""
+    found, profiles = segments.market_segments(inputs.listings(spark, root))
+    path = (dst or run_dir(spark, "segments")).rstrip("/")
+    write_tables({f"{path}/segment_profiles": profiles}, mode)
+    return found
+
+
+def refresh_calendar(spark: SparkSession, root: str, dst: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Apply the scrape history to a stored calendar, one month's delivery
+    after the other, and report what each changed.  Every delivery writes the
+    next version of the calendar, ``calendar/<month>``, from the one before, so
+    a failed run leaves whole versions only."""
+    path = f"{(dst or run_dir(spark, 'stored-calendar')).rstrip('/')}/calendar"
+    history = inputs.scrapes(spark, root)
+    month = F.trunc("scraped_on", "month")
+    months = [r.month for r in history.select(month.alias("month")).distinct().orderBy("month").collect()]
+    stored, reports = None, []
+    for first in months:
+        delivery = history.where(F.col("scraped_on").between(F.lit(first), F.last_day(F.lit(first))))
+        scrapes.apply_delivery(delivery, stored).write.mode(mode).parquet(f"{path}/{first:%Y-%m}")
+        stored = spark.read.parquet(f"{path}/{first:%Y-%m}")
+        reports.append(stored.agg(F.count("*").alias("stored_nights"), *[
+            F.count_if(F.col("change") == change).alias(name) for change, name in (
+                ("new", "new_nights"), ("booked", "newly_booked"), ("reopened", "reopened"),
+                ("repriced", "repriced"))]).select(F.lit(first).alias("delivery"), "*"))
+    none = spark.createDataFrame([], "delivery date, stored_nights long, new_nights long, newly_booked long, "
+                                     "reopened long, repriced long")
+    return reduce(DataFrame.union, reports or [none])
+
+
+_CENTS_SQL = inputs.digits_sql("price")
+
+REFRESH_CALENDAR_SQL = f"""
+WITH D AS (SELECT DISTINCT date_trunc('month', scraped_on)::DATE AS delivery FROM calendar_scrapes),
+T AS (SELECT D.delivery, s.*, {_CENTS_SQL} AS cents, coalesce(available = 't', false) AS open
+      FROM D JOIN calendar_scrapes s ON s.scraped_on <= last_day(D.delivery)
+      QUALIFY row_number() OVER (PARTITION BY D.delivery, listing_id, date
+                                 ORDER BY scraped_on DESC, observation_id DESC) = 1),
+C AS (SELECT a.delivery, b.listing_id IS NULL AS new, a.open AS is_open, b.open AS was_open,
+        a.cents IS DISTINCT FROM b.cents AS other_price
+      FROM T a LEFT JOIN T b ON a.listing_id = b.listing_id AND a.date = b.date
+        AND b.delivery = (SELECT max(delivery) FROM D WHERE D.delivery < a.delivery))
+SELECT delivery, count(*)::BIGINT AS stored_nights, count_if(new)::BIGINT AS new_nights,
+  count_if(was_open AND NOT is_open)::BIGINT AS newly_booked,
+  count_if(NOT was_open AND is_open)::BIGINT AS reopened,
+  count_if(was_open AND is_open AND other_price)::BIGINT AS repriced
+FROM C GROUP BY delivery"""
