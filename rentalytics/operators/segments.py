@@ -23,13 +23,14 @@ def market_segments(listings: DataFrame, segments: int = SEGMENTS, seed: int = 1
         complete = complete & v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
     rows = listings.where(complete).select("id", *[v.alias(c) for v, c in zip(values, MEASURES)])
     spread = rows.agg(*[f(c) for c in MEASURES for f in (F.avg, F.stddev_pop)]).first()
-    if spread[0] is None:
-        empty = rows.select(F.lit(None).cast("int").alias("segment"), F.lit(0).cast("bigint").alias("listings"),
-                            *[F.col(c).alias(f"average_{c}") for c in MEASURES]).limit(0)
-        return listings.select("id", F.lit(None).cast("int").alias("segment")), empty
-    scaled = [(F.col(c) - spread[2 * i]) / (spread[2 * i + 1] or 1.0) for i, c in enumerate(MEASURES)]
+    scaled = [(F.col(c) - (spread[2 * i] or 0.0)) / (spread[2 * i + 1] or 1.0) for i, c in enumerate(MEASURES)]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    found = KMeans(k=segments, maxIter=200, tol=1e-6, seed=seed).fit(points).transform(points)
+    different = rows.select(*MEASURES).distinct().limit(segments).count()
+    if different > 1:
+        means = KMeans(k=different, initSteps=5, maxIter=200, tol=1e-6, seed=seed).fit(points)
+        found = means.transform(points)
+    else:
+        found = points.withColumn("prediction", F.lit(0))
     profile = (found.groupBy("prediction")
                .agg(F.count("*").alias("listings"), *[F.avg(c).alias(f"average_{c}") for c in MEASURES])
                # One row for each segment.

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.operators import demand, pricing, reviews, sentiment, supply
 from rentalytics.plans import demand_jobs, inputs, pricing_jobs, review_jobs, supply_jobs
-from rentalytics.plans.stored_jobs import write_tables
-from rentalytics.plans.workspace import run_dir
+from rentalytics.plans.workspace import run_dir, write_tables
 
 
 @dataclass

@@ -1,5 +1,6 @@
 """Run one job over a folder of raw tables and write its result as Parquet.
-The cleaning jobs write their clean tables to the output folder instead.
+The cleaning jobs write their clean tables to the output folder instead, and
+jobs that store further tables put them there, beside the ``result``.
 
     spark-submit --py-files rentalytics.zip rentalytics/plans/run.py property_demand /data/market /out/demand
     python -m rentalytics.plans.run --list
@@ -21,12 +22,16 @@ from rentalytics.plans import (
     cleaning_jobs,
     demand_jobs,
     file_jobs,
+    history_jobs,
     pricing_jobs,
+    report_jobs,
     review_jobs,
+    stored_jobs,
     supply_jobs,
 )
 
-JOB_MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs, file_jobs)
+JOB_MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs, history_jobs,
+               file_jobs, stored_jobs, report_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -58,10 +63,15 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"rentalytics-{args.job}").getOrCreate()
     job = jobs[args.job]
+    output = args.output
     if "dst" in inspect.signature(job).parameters:
-        job(spark, args.tables, dst=args.output, mode=args.mode)
-        return
-    job(spark, args.tables).write.mode(args.mode).parquet(args.output)
+        result = job(spark, args.tables, dst=output, mode=args.mode)
+        if job.__module__ == file_jobs.__name__:
+            return
+        output = f"{output.rstrip('/')}/result"
+    else:
+        result = job(spark, args.tables)
+    result.write.mode(args.mode).parquet(output)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,6 @@ unless the caller asks to replace them with ``mode="overwrite"``.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,7 @@ from pyspark.sql import functions as F
 from rentalytics.operators import audit, price_model, scrapes, segments, summaries
 from rentalytics.plans import inputs
 from rentalytics.plans.inputs import strict_date_sql
-from rentalytics.plans.workspace import run_dir
-
-
-def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists") -> None:
-    """Write each DataFrame to the path it is listed under, as Parquet and as
-    concurrent jobs."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        jobs = [pool.submit(df.write.mode(mode).parquet, path) for path, df in tables.items()]
-        for job in jobs:
-            job.result()
+from rentalytics.plans.workspace import run_dir, write_tables
 
 
 def raw_data_audit(spark: SparkSession, root: str, dst: str | None = None,

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,3 +36,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists") -> None:
+    """Write each DataFrame to the path it is listed under, as Parquet and as
+    concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = [pool.submit(df.write.mode(mode).parquet, path) for path, df in tables.items()]
+        for job in jobs:
+            job.result()

@@ -46,6 +46,12 @@ NULL_MARKER = "\u0000"
 # be a blank line, which readers skip.
 ROW_MARK = "_row"
 
+# Separates no fields, so that a line is read as one.
+NO_SEPARATOR = "\u0001"
+
+# Bytes of a file that is read whole to find its header.
+SMALL_FILE = 4 * 2**20
+
 # Column for the text of a malformed record.
 MALFORMED = "_malformed"
 
@@ -65,14 +71,24 @@ def _cast_by_name(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str, options: Mapping) -> list[list[str]]:
-    """The files under ``path``, those with the same header together.  Only
-    names and first lines are read."""
-    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
-    groups: dict[tuple[str, ...], list[str]] = {}
+    """The files under ``path``, those with the same header together; empty
+    files are left out.  One job finds the headers of all small files.  Of a
+    large one, whose content would cost more than a job, Spark reads only the
+    beginning."""
+    lines = (spark.read.options(**options | {"header": False, "sep": NO_SEPARATOR, "multiLine": True})
+             .schema("line string").csv(path))
+    small = (lines.where(F.col("_metadata.file_size") <= SMALL_FILE)
+             .select("line", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+             .groupBy("file").agg(F.min_by("line", "at").alias("line"))
+             .groupBy("line").agg(F.sort_array(F.collect_list("file")).alias("files")).collect())
+    large = (spark.read.format("binaryFile").load(path).where(F.col("length") > SMALL_FILE)
+             .select("path").collect())
+    alike = [g.files for g in small] + [[r.path] for r in large]
     with ThreadPoolExecutor(16) as pool:
-        headers = pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files)
-        for file, header in zip(files, headers):
-            groups.setdefault(header, []).append(file)
+        headers = list(pool.map(lambda files: tuple(spark.read.options(**options).csv(files[0]).columns), alike))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, files in zip(headers, alike):
+        groups.setdefault(header, []).extend(files)
     return [groups[h] for h in sorted(groups, key=lambda h: (-len(h), h)) if h]
 
 

@@ -1,6 +1,7 @@
 """Every job that has a ``<NAME>_SQL`` constant beside it must return the
 same rows as that SQL run by DuckDB over the raw tables, with the same
-column names in the same order."""
+column names in the same order.  Only models and approximate answers have
+none; ``test_stored_jobs`` holds them against the raw rows."""
 
 from __future__ import annotations
 
@@ -12,13 +13,18 @@ from rentalytics.plans import (
     cleaning_jobs,
     demand_jobs,
     file_jobs,
+    history_jobs,
     pricing_jobs,
+    report_jobs,
     review_jobs,
+    stored_jobs,
     supply_jobs,
 )
 from tests.compare import duckdb_rows, duckdb_types, rows_equal, spark_rows
 
-MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs, file_jobs)
+MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs, file_jobs,
+           history_jobs, stored_jobs, report_jobs)
+INEXACT = {"nightly_price_model", "price_quantiles", "market_segments"}
 
 
 def _pairs():
@@ -37,7 +43,8 @@ PAIRS = list(_pairs())
 def test_every_job_has_sql():
     from rentalytics.plans.run import available_jobs
 
-    assert len(PAIRS) == len(available_jobs()) >= 45
+    assert {p.id for p in PAIRS} == set(available_jobs()) - INEXACT
+    assert len(PAIRS) >= 53
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

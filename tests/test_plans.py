@@ -9,9 +9,16 @@ import re
 
 import pytest
 
-from rentalytics.plans import cleaning_jobs, demand_jobs, pricing_jobs, review_jobs, supply_jobs
-
-MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs)
+from rentalytics.plans import (
+    cleaning_jobs,
+    demand_jobs,
+    history_jobs,
+    pricing_jobs,
+    review_jobs,
+    supply_jobs,
+)
+
+MODULES = (cleaning_jobs, demand_jobs, pricing_jobs, supply_jobs, review_jobs, history_jobs)
 JOBS = [pytest.param(fn, id=name) for m in MODULES
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if fn.__module__ == m.__name__ and not name.startswith("_")]
