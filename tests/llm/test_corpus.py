@@ -4,8 +4,11 @@ on small made-up documents with missing, empty, repeated and odd texts."""
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -201,6 +204,26 @@ def test_scores(docs, rows):
     assert got[68].bits_per_byte < got[5].bits_per_byte < 8
 
 
+@pytest.mark.parametrize("frequent", [0, 20, context_mixing.FREQUENT_WORDS])
+def test_word_scores_equal_brute_force(spark, docs, rows, frequent):
+    """With rows without an id, repeated ids and a last batch of three texts;
+    few frequent words leave more to look up."""
+    extra = spark.createDataFrame([(None, "Word word", "en", "s", 9, 1, "n"), (0, rows[0][1], "en", "s", 9, 1, "n"),
+                                   (None, None, "en", "s", 0, 1, "n")], SCHEMA).coalesce(1)
+    texts = [(r[0], r[1]) for r in [*rows, *extra.collect()]]
+    tokens = [[*re.findall(rb"[^ \x09-\x0D]+", (text or "").encode().lower()), None] for _, text in texts]
+    held = [zlib.crc32(("" if i is None else str(i)).encode()) % 10 == 0 for i, _ in texts]
+    counts = Counter(t for own, out in zip(tokens, held) if not out for t in own)
+    total, size = sum(counts.values()), math.log10(sum(counts.values()) + 0.1 * (len(counts) + 1))
+    want = sorted((i or 0, out, len(own), sum(t in counts for t in own), total,
+                   round(sum(math.log10(counts[t] + 0.1) - size for t in own), 6))
+                  for (i, _), own, out in zip(texts, tokens, held))
+    found = sorted((r.doc_id or 0, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6))
+                   for r in context_mixing.score_texts(docs.union(extra), frequent).collect())
+    assert [r[:5] for r in found] == [r[:5] for r in want]
+    assert [r[5] for r in found] == pytest.approx([r[5] for r in want])
+
+
 def test_classifier_learns_from_labels(spark, docs, rows):
     bad = [(1000 + i, "awful trash words " + rows[i][1], "en", "s", 0, 1, "n") for i in range(60)]
     both = docs.union(spark.createDataFrame(bad, SCHEMA))
