@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, longer if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[str], tuple]],
               columns: str) -> DataFrame:
     """``doc_id`` with new columns computed from each text (missing: empty).

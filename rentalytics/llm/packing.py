@@ -74,7 +74,7 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
 
     Returns one row for each piece: doc_id, piece, first_token, n_tokens,
     sequence_id, offset, capacity.  Where documents come with their token
-    ``ids``, each row also has those of its piece, so that the rows of a
+    ``ids`` (array<int>), each row also has those of its piece, so that the rows of a
     sequence_id, by offset, are the sequence.  A document longer than the largest
     capacity is cut into pieces of that size and a rest; all others are one
     piece.  Documents without tokens have one row without a sequence.  Every
@@ -83,7 +83,7 @@ def pack(items: DataFrame, capacities: tuple[int, ...] = CAPACITIES,
     """
     capacities = tuple(sorted(capacities))
     largest = capacities[-1]
-    with_ids = "ids" in items.columns
+    with_ids = dict(items.dtypes).get("ids") == "array<int>"
 
     def pack_block(block: pd.DataFrame, name: str) -> pd.DataFrame:
         tokens = block["n_tokens"].fillna(0).to_numpy(np.int64)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from rentalytics.llm.batches import unused_name
 from rentalytics.llm.words import chunks, hash_words, mix, owners, text_bytes
 from rentalytics.sources.tables import read_table
 
@@ -140,7 +141,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelle
                .when(F.col("quality") == 1, 1))
     known = labels.select("doc_id", verdict.alias("good")).dropna().groupBy("doc_id").agg(
         F.min("good").alias("good"))
-    known = known.sample(min(1.0, labelled / max(1, known.count())), seed=1)
+    known = known.sample(fraction=min(1.0, labelled / max(1, known.count())), seed=1)
     share = min(1.0, unlabelled / max(1, docs.count()))
     rows = (docs.select("doc_id", "text", "source", "lang")
             .join(F.broadcast(known), "doc_id", "left")
@@ -200,18 +201,17 @@ def co_train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     return Model(tuple(weights), combined)
 
 
-def with_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """All rows and columns, and the probability of being a good document in
-    ``quality_probability``.  A missing text is judged as an empty one."""
+def with_quality(docs: DataFrame, model: Model, column: str = "quality_probability") -> DataFrame:
+    """All rows and columns, and the probability of being a good document in a
+    new ``column``.  A missing text is judged as an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast((model.views, model.combined))
 
     def score(batches):
         fitted = Model(*shared.value)
         for batch in (part for b in batches for part in chunks(b)):
-            yield batch.append_column("quality_probability",
-                                      pa.array(fitted.probabilities(batch), pa.float64()))
+            yield batch.append_column(column, pa.array(fitted.probabilities(batch), pa.float64()))
 
-    schema = StructType([*docs.schema, StructField("quality_probability", DoubleType())])
+    schema = StructType([*docs.schema, StructField(column, DoubleType())])
     return docs.mapInArrow(score, schema)
 
 
@@ -225,8 +225,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier keeps, with all their columns."""
-    return (with_quality(docs, co_train(docs, labels))
-            .where(F.col("quality_probability") >= MIN_PROBABILITY).drop("quality_probability"))
+    probability = unused_name(docs, "quality_probability")
+    return (with_quality(docs, co_train(docs, labels), probability)
+            .where(F.col(probability) >= MIN_PROBABILITY).drop(probability))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentalytics.llm.batches import unused_name
 from rentalytics.sources.tables import read_table
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -24,10 +25,13 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 
-#: Runs that the character models judge, and the least ratio (in nats) of a
-#: secret.
+#: Runs that the character models judge; the least ratio (in nats) of a secret,
+#: and of each of its characters on average; and how many different characters
+#: it has at least, unlike rules and other repetitions.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_LOG_RATIO = 12.0
+MIN_MEAN_RATIO = 0.6
+MIN_DIFFERENT = 8
 
 #: Labelled strings of each class that the models are fitted on, at most.
 SAMPLES = 20_000
@@ -73,8 +77,9 @@ def labelled_strings(docs: DataFrame, samples: int = SAMPLES,
     """Strings to fit the models on: string, random (boolean).
 
     Random strings are digests of a counter in four alphabets.  Ordinary
-    identifiers are words of a bounded sample of documents, alone and joined
-    as in names and paths; strings that a fixed pattern matches are left out.
+    identifiers are words of a bounded sample of documents, joined as in names,
+    paths and constants, in lower case, capitals and as they stand; strings
+    that a fixed pattern matches are left out.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     packed = F.base64(F.unhex(digest))
@@ -83,14 +88,16 @@ def labelled_strings(docs: DataFrame, samples: int = SAMPLES,
                                         F.translate(packed, "+/=", "-_"))).alias("string"))
               .withColumn("random", F.lit(True)))
     share = min(1.0, sample_documents / max(1, docs.count()))
-    words = (docs.select("text").sample(share, seed=0)
+    joined = F.transform("w", lambda w, i: F.concat(
+        w, F.get(F.array(*map(F.lit, ["", "_", "-", "/"])), i % 4), F.coalesce(F.get("w", i + 1), F.lit(""))))
+    words = (docs.select("text").sample(fraction=share, seed=0)
              .select(F.regexp_extract_all("text", F.lit("[A-Za-z0-9]{2,}"), F.lit(0)).alias("w"))
-             .select(F.explode(F.transform(
-                 "w", lambda w, i: F.concat(
-                     w, F.get(F.array(*map(F.lit, ["", "_", "-", "/"])), i % 4),
-                     F.coalesce(F.get("w", i + 1), F.lit(""))))).alias("string"))
+             .select(F.explode(joined).alias("string"))
+             .select(F.explode(F.array("string", F.upper("string"), F.lower("string"), F.initcap("string")))
+                     .alias("string"))
              .where(~F.col("string").rlike(f"{HEX}|{ACCESS_KEY}|[0-9a-f]{{20,}}"))
-             .limit(samples).withColumn("random", F.lit(False)))
+             # Some from everywhere, not the first ones.
+             .orderBy(F.xxhash64("string")).limit(samples).withColumn("random", F.lit(False)))
     return random.union(words)
 
 
@@ -132,21 +139,27 @@ def log_ratio(string: Column, ratios: list[float]) -> Column:
             F.coalesce(F.get(table, s["c"] * 128 + c), F.lit(0.0)))).alias("sum")))["sum"]
 
 
+def is_random(string: Column, ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> Column:
+    """Whether a string of ASCII characters looks random; numbers do not."""
+    ratio = log_ratio(string, ratios)
+    return (string.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(string, ""))) >= MIN_DIFFERENT)
+            & (ratio >= F.greatest(F.lit(min_log_ratio), MIN_MEAN_RATIO * F.length(string))))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float] | None = None,
-                 min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """The documents with their secrets in ``secret_spans``: an array of
+                 min_log_ratio: float = MIN_LOG_RATIO, column: str = "secret_spans") -> DataFrame:
+    """The documents with their secrets in a new ``column``: an array of
     (start, kind, end) by start, then kind, where kind is an index of
     ``KINDS``.  Spans of the model that touch a pattern's span are left out.
-    All columns and rows stay.  The model is fitted on the documents unless
-    ``ratios`` gives one."""
+    All other columns and all rows stay.  The model is fitted on the documents
+    unless ``ratios`` gives one."""
     if ratios is None:
         ratios = fit_ratios(labelled_strings(docs))
     text = F.coalesce("text", F.lit(""))
-    return (docs.withColumn("secret_spans", pattern_spans(text))
-            .withColumn("secret_spans", F.array_sort(F.concat("secret_spans", F.filter(
-                _spans(text, CANDIDATE, "random",
-                       lambda s, _: log_ratio(s, ratios) >= min_log_ratio),
-                lambda new: ~F.exists("secret_spans", lambda old: (old["start"] < new["end"])
+    return (docs.withColumn(column, pattern_spans(text))
+            .withColumn(column, F.array_sort(F.concat(column, F.filter(
+                _spans(text, CANDIDATE, "random", lambda s, _: is_random(s, ratios, min_log_ratio)),
+                lambda new: ~F.exists(column, lambda old: (old["start"] < new["end"])
                                       & (new["start"] < old["end"])))))))
 
 
@@ -154,6 +167,7 @@ def redact(docs: DataFrame, mark: str = "[SECRET]", ratios: list[float] | None =
     """The documents with every secret replaced by ``mark``; secrets that
     overlap are replaced by one.  Rows, columns and missing texts stay."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    spans = unused_name(docs, "secret_spans")
 
     def cut(state, span):
         fresh = span["start"] >= state["at"]
@@ -162,12 +176,12 @@ def redact(docs: DataFrame, mark: str = "[SECRET]", ratios: list[float] | None =
                         F.when(fresh, F.concat(state["text"], before, F.lit(mark)))
                         .otherwise(state["text"]).alias("text"))
 
-    kept = F.aggregate("secret_spans", start, cut)
-    return (find_secrets(docs, ratios)
-            .withColumn("text", F.when(F.size("secret_spans") > 0, F.concat(
+    kept = F.aggregate(spans, start, cut)
+    return (find_secrets(docs, ratios, column=spans)
+            .withColumn("text", F.when(F.size(spans) > 0, F.concat(
                 kept["text"], F.substring("text", kept["at"] + 1, F.length("text"))))
                 .otherwise(F.col("text")))
-            .drop("secret_spans"))
+            .drop(spans))
 
 
 def _listed(spans: Column) -> Column:

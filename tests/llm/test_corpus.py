@@ -7,11 +7,13 @@ import hashlib
 import math
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rentalytics.llm import (
@@ -197,6 +199,37 @@ def test_a_template_with_own_words_stays_in_its_group(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_secrets_are_told_from_identifiers(spark, sf001):
+    """Held-out strings made up for the test: keys of five alphabets are found,
+    constants, paths, names and rules are not."""
+    pick = random.Random(5)
+    letters, digits = string.ascii_letters, string.digits
+    alphabets = (letters + digits + "+/", letters + digits + "-_", letters[26:] + "234567", letters[:26] + digits, letters)
+    keys = ["".join(pick.choices(a, k=n)) for a in alphabets for n in (20, 24, 32, 64) for _ in range(50)]
+    words = ("maximum connection timeout seconds default session storage location request response handler "
+             "factory internal account manager configuration provider release version database template "
+             "background worker queue length policy").split()
+    names = [join(pick.sample(words, 4)) for _ in range(200) for join in (
+        "_".join, lambda w: "_".join(w).upper(), "/".join, "-".join, lambda w: "".join(map(str.title, w)))]
+    rules = [c * 30 for c in "-=_+/Aa0"] + ["-=" * 20, digits * 3, "MAXIMUM_CONNECTION_TIMEOUT_SECONDS"]
+    ratios = secrets.fit_ratios(secrets.labelled_strings(spark.read.parquet(f"{sf001}/documents.parquet")))
+    table = spark.createDataFrame([(kind, s) for kind, own in (("key", keys), ("name", names), ("rule", rules))
+                                   for s in own if len(s) >= 20], "kind string, s string")
+    found = {r.kind: r.share for r in table.groupBy("kind").agg(
+        F.avg(secrets.is_random(F.col("s"), ratios).cast("int")).alias("share")).collect()}
+    assert found["key"] >= 0.97 and found["name"] <= 0.02 and found["rule"] == 0
+
+
+def test_stages_keep_columns_with_clashing_names(spark, docs, sf001):
+    names = ("secret_spans", "quality_probability", "ids", "token", "group")
+    more = docs.withColumns({c: F.lit(f"own {c}") for c in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, more, sf001)
+        assert kept.columns == more.columns
+        assert {tuple(r) for r in kept.select(*names).distinct().collect()} <= {tuple(f"own {c}" for c in names)}
+    assert packing.pack(more.select("doc_id", "ids", F.length("text").alias("n_tokens"))).count() >= docs.count()
+
+
 def test_scores(docs, rows):
     got = {r.doc_id: r for r in context_mixing.score_texts(docs).collect()}
     assert len(got) == len(rows) and all(r.score <= 0 and r.base_score < 0 for r in got.values())
