@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from rentalytics.llm.batches import map_texts
+from rentalytics.llm.words import chunks
 from rentalytics.sources.tables import read_table
 
 #: Words in the table that is sent to every executor, at most.
@@ -111,27 +113,55 @@ class Ids(dict):
         self[word] = packed = np.array(ids, np.int32).tobytes()
         return packed
 
-    def encode(self, text: str) -> np.ndarray:
-        parts = PART.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
-        return np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32)
+    def packed(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, PART.findall(" " + text.replace(SPACE_MARK, " ")))) if text else b""
 
 
-def token_ids(docs: DataFrame, path: str) -> DataFrame:
-    """Each text's token ids by the SentencePiece model at ``path``, without
-    begin and end tokens: doc_id, n_tokens, ids."""
+class SpacedIds(dict):
+    """Packed token ids of what stands between two single spaces: most often a
+    word, otherwise words and newlines, which are not remembered."""
+
+    def __init__(self, ids: Ids):
+        super().__init__()
+        self.ids = ids
+
+    def __missing__(self, part: str) -> bytes:
+        packed = b"".join(map(self.ids.__getitem__, PART.findall(" " + part)))
+        if "\n" not in part:
+            if len(self) >= self.ids.most:
+                self.clear()
+            self[part] = packed
+        return packed
+
+    def packed(self, text: str) -> bytes:
+        if not text or text[0] == " " or "  " in text or SPACE_MARK in text:
+            return self.ids.packed(text)
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
+
+def batch_encoder(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches (doc_id, text) to batches (doc_id, n_tokens,
+    ids): each text's token ids by the SentencePiece model at ``path``,
+    without begin and end tokens.  A missing text has none."""
     with open(path, "rb") as file:
         model = file.read()
     by_word = counts_by_word(model)
 
-    def start():
-        encode = Ids(model).encode if by_word else sentencepiece.SentencePieceProcessor(model_proto=model).encode
-
-        def apply(text):
-            ids = encode(text)
-            return len(ids), ids
-        return apply
-
-    return map_texts(docs, start, "n_tokens long, ids array<int>")
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if by_word:
+            packed = SpacedIds(Ids(model)).packed
+        else:
+            whole = sentencepiece.SentencePieceProcessor(model_proto=model)
+            packed = lambda text: np.array(whole.encode(text), np.int32).tobytes()
+        for batch in (part for b in batches for part in chunks(b)):
+            texts = [packed(text or "") for text in batch.column("text").to_pylist()]
+            n = np.fromiter(map(len, texts), np.int64, len(texts)) // 4
+            cuts = pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
+            ids = pa.array(np.frombuffer(b"".join(texts), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(n), pa.ListArray.from_arrays(cuts, ids)],
+                ["doc_id", "n_tokens", "ids"])
+    return encode
 
 
 def frequent_words(docs: DataFrame, most: int = FREQUENT_WORDS) -> list[str]:

@@ -126,6 +126,25 @@ def test_packed_sequences_hold_the_texts_tokens(docs, rows):
     assert got == {i: library.encode(text or "") for i, text, *_ in rows}
 
 
+def test_texts_are_encoded_alike_however_they_are_spaced(spark):
+    path = token_counts.model_file()
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["a b", " a", "a ", "a  b", "a\nb c", "a \n b", "\n", " ", "  ", "a\n\n b", "▁a ▁", "a\tb", "a\u00a0b", None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "doc_id int, text string")
+    got = {r.doc_id: r.ids for r in packing.pack_texts(docs.coalesce(1), path).collect()}
+    assert got == {i: library.encode(t or "") for i, t in enumerate(texts * 2)}
+
+
+def test_given_token_ids_are_packed_as_they_are(spark):
+    items = spark.createDataFrame([(1, [5, 6, 7]), (2, None), (3, []), (4, list(range(150))), (4, [9])],
+                                  "doc_id long, ids array<int>")
+    rows = packing.pack(items, (64, 16)).collect()
+    assert sorted((r.doc_id, r.piece, r.n_tokens, r.ids) for r in rows) == [
+        (1, 0, 3, [5, 6, 7]), (2, 0, 0, []), (3, 0, 0, []), (4, 0, 1, [9]), (4, 0, 64, list(range(64))),
+        (4, 1, 64, list(range(64, 128))), (4, 2, 22, list(range(128, 150)))]
+    assert all((r.sequence_id is None) == (r.n_tokens == 0) for r in rows)
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.Example.com/en/x?q", "https://www.example.com/en/", "http://b.net/es/1#x",
             "http://casino.example.org/", "http://fine.example.org/a", None, "no url", "x://adult-x.org"]
