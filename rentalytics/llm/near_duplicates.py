@@ -8,7 +8,9 @@ Several independent trees find candidates.  A tree's root sends every document
 along the path of one minwise token, to where the documents with the same
 token meet.  Where few meet, all of them are compared.  A crowd is compared
 with the one whose tokens are the most common, which among copies is the text
-they were made from, and branches again by further tokens.  Documents that are
+they were made from, and branches again by further tokens.  Documents with so
+many shingles of their own that they can have no partner leave the crowds
+first.  Documents that are
 linked already need no comparison with each other, but go on as partners for
 the rest: a crowd ends when all but a few of its members are linked, and these
 few are compared with everyone.  Links are confirmed on the full sets.
@@ -167,6 +169,21 @@ def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def partnered(crowds: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of crowds (set_id, node) whose sets may be similar to another
+    set there.  What two sets have in common is at most what one of them shares
+    with any set at all, so a set with too many shingles of its own has no
+    partner.  Texts that fill one template with their own words leave here."""
+    members = items.join(crowds.select("set_id").distinct(), "set_id", "left_semi")
+    own = (members.select("set_id", F.explode("items").alias("item"))
+           .groupBy("item").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+           .groupBy("set_id").agg(F.count("*").alias("own")))
+    size = F.size("items")
+    alone = own.join(members.select("set_id", size.alias("size")), "set_id").where(
+        100 * (F.col("size") - F.col("own")) < MIN_PERCENT * F.col("size"))
+    return crowds.select("set_id", "node").join(alone.select("set_id"), "set_id", "left_anti")
+
+
 def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
                      items: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
     """Groups (node, component) of members of crowds that are linked through
@@ -215,6 +232,8 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = docs.join(sets.join(used, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
     items = checkpoint(full_sets(texts).where(F.col("set_id").isNotNull())
                        .groupBy("set_id").agg(F.any_value("items").alias("items")))
+    few, crowds = _meet(partnered(crowds, items))
+    pairs = pairs.union(checkpoint(_pairs(few, tokens)))
     links, more = _links_in_crowds(crowds, tokens, items)
     pairs = checkpoint((pairs if more is None else pairs.union(more)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement").distinct())

@@ -211,6 +211,17 @@ def test_copies_of_copies_are_one_group(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_sets_with_too_much_of_their_own_leave_crowds(spark):
+    shared = list(range(75))
+    # A quarter of its own shingles still allows a partner (set 1), more does not.
+    sets = [(1, shared + list(range(100, 125))), (2, shared + list(range(200, 226))), (3, shared),
+            (4, [300]), (5, [400, 401]), (6, [400, 401])]
+    items = spark.createDataFrame(sets, "set_id long, items array<long>")
+    crowds = spark.createDataFrame([(i, n) for i in range(1, 6) for n in (7, 8)], "set_id long, node long")
+    left = near_duplicates.partnered(crowds, items).collect()
+    assert sorted((r.set_id, r.node) for r in left) == [(1, 7), (1, 8), (3, 7), (3, 8)]
+
+
 def test_a_template_with_own_words_stays_in_its_group(spark):
     template = [f"t{i}" for i in range(120)]
     texts = [template] + [template + [f"own{n}x{i}" for i in range(37)] for n in range(600)]
