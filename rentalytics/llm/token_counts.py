@@ -15,6 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -126,17 +127,25 @@ class SpacedIds(dict):
         self.ids = ids
 
     def __missing__(self, part: str) -> bytes:
-        packed = b"".join(map(self.ids.__getitem__, PART.findall(" " + part)))
-        if "\n" not in part:
-            if len(self) >= self.ids.most:
-                self.clear()
-            self[part] = packed
-        return packed
+        return b"".join(map(self.ids.__getitem__, PART.findall(" " + part)))
 
-    def packed(self, text: str) -> bytes:
-        if not text or text[0] == " " or "  " in text or SPACE_MARK in text:
-            return self.ids.packed(text)
-        return b"".join(map(self.__getitem__, text.split(" ")))
+    def learn(self, parts: set[str]) -> None:
+        """Encode the words among ``parts`` that are new, all in one call."""
+        new = [p for p in parts.difference(self) if p and "\n" not in p]
+        if len(self) + len(new) > self.ids.most:
+            self.clear()
+            new = [p for p in parts if p and "\n" not in p]
+        encoded = self.ids.encoder.encode(new, num_threads=1)
+        packed = np.fromiter(chain.from_iterable(encoded), np.int32).tobytes()
+        ends = np.cumsum([0, *map(len, encoded)]) * 4
+        self.update(zip(new, map(packed.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The packed token ids of each text."""
+        parts = [None if not t or t[0] == " " or "  " in t or SPACE_MARK in t else t.split(" ") for t in texts]
+        self.learn(set().union(*filter(None, parts)))
+        return [self.ids.packed(text) if p is None else b"".join(map(self.__getitem__, p))
+                for text, p in zip(texts, parts)]
 
 
 def batch_encoder(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -152,9 +161,9 @@ def batch_encoder(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
             packed = SpacedIds(Ids(model)).packed
         else:
             whole = sentencepiece.SentencePieceProcessor(model_proto=model)
-            packed = lambda text: np.array(whole.encode(text), np.int32).tobytes()
+            packed = lambda texts: [np.array(whole.encode(t), np.int32).tobytes() for t in texts]
         for batch in (part for b in batches for part in chunks(b)):
-            texts = [packed(text or "") for text in batch.column("text").to_pylist()]
+            texts = packed([text or "" for text in batch.column("text").to_pylist()])
             n = np.fromiter(map(len, texts), np.int64, len(texts)) // 4
             cuts = pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
             ids = pa.array(np.frombuffer(b"".join(texts), np.int32))
