@@ -10,10 +10,10 @@ token meet.  Where few meet, all of them are compared.  A crowd is compared
 with the one whose tokens are the most common, which among copies is the text
 they were made from, and branches again by further tokens.  Documents with so
 many shingles of their own that they can have no partner leave the crowds
-first.  Documents that are
-linked already need no comparison with each other, but go on as partners for
-the rest: a crowd ends when all but a few of its members are linked, and these
-few are compared with everyone.  Links are confirmed on the full sets.
+first.  A crowd whose full sets fit into one task with ease is then compared
+there, all members with all.  Larger ones branch on, where documents that are
+linked already need no comparison with each other but stay as partners for the
+rest.  Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -48,6 +48,10 @@ SMALL_NODE = 32
 #: Times that crowds branch before full sets are made for those left in them:
 #: documents that share no more than a frequent phrase have parted by then.
 EARLY_BRANCHES = 2
+#: Comparisons, and shingles of all members, up to which a crowd is compared on
+#: full sets by one task: a second of work and some 100 MB at most.
+CROWD_PAIRS = 2**18
+CROWD_ITEMS = 2**20
 #: Share of equal tokens from which a pair is confirmed on full sets: over
 #: four standard deviations below the least similarity.
 MIN_AGREEMENT = 0.5
@@ -131,7 +135,7 @@ def _meet(rows: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame,
                       F.max(F.struct("count", "group"))["group"].alias("main")))
     rows = checkpoint(rows.join(sizes.where("outside > 0"), "node"))
     return (rows.where(F.col("outside") < SMALL_NODE).drop("outside"),
-            rows.where(F.col("outside") >= SMALL_NODE).drop("outside", "main"))
+            rows.where(F.col("outside") >= SMALL_NODE))
 
 
 def _branch(crowds: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -184,6 +188,39 @@ def partnered(crowds: DataFrame, items: DataFrame) -> DataFrame:
     return crowds.select("set_id", "node").join(alone.select("set_id"), "set_id", "left_anti")
 
 
+def similar_members(crowd: pa.Table) -> pa.Table:
+    """The links within one crowd (set_id, items, outside), as pairs (a, b) of
+    each set and the first one that links lead to.  Sets that are not
+    ``outside`` are linked with each other already."""
+    lists = crowd["items"].combine_chunks()
+    ids, sizes = crowd["set_id"].to_numpy(), lists.value_lengths().to_numpy()
+    rows = np.flatnonzero(crowd["outside"].to_numpy())
+    _, item, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = count > 1
+    owner = np.repeat(np.arange(len(ids)), sizes)[shared[item]]
+    item = (np.cumsum(shared) - 1)[item[shared[item]]]
+    common = np.zeros((len(rows), len(ids)), np.float32)
+    width = 2**22 // len(ids) + 1
+    for start in range(0, np.count_nonzero(shared), width):
+        here = (item >= start) & (item < start + width)
+        holds = np.zeros((len(ids), width), np.float32)
+        holds[owner[here], item[here] - start] = 1
+        common += holds[rows] @ holds.T
+    common = common.astype(np.int64)
+    a, b = np.nonzero(100 * common >= MIN_PERCENT * (sizes[rows, None] + sizes - common))
+    a, first = rows[a], np.arange(len(ids))
+    while True:
+        lower = first.copy()
+        np.minimum.at(lower, a, first[b])
+        np.minimum.at(lower, b, first[a])
+        lower = lower[lower]
+        if (lower == first).all():
+            break
+        first = lower
+    linked = first != np.arange(len(ids))
+    return pa.table({"a": ids[first[linked]], "b": ids[linked]})
+
+
 def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
                      items: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
     """Groups (node, component) of members of crowds that are linked through
@@ -196,16 +233,22 @@ def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
     members = checkpoint(tokens.join(ids, "set_id", "left_semi"))
     each = members.select("set_id", F.posexplode("tokens").alias("order", "token"))
     common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
-                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
+                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common"))
+                        .join(items.select("set_id", F.size("items").alias("size")), "set_id"))
     while not crowds.isEmpty():
-        centres = (crowds.join(common, "set_id").groupBy("node")
-                   .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id", "group")).alias("c"))
-                   .select("node", F.col("c.set_id").alias("centre"), F.col("c.group").alias("of_centre")))
-        others = checkpoint(crowds.join(centres, "node").where("set_id != centre"))
+        nodes = (crowds.join(common, "set_id").groupBy("node")
+                 .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id", "group")).alias("c"),
+                      (F.count("*") * F.max("outside")).alias("pairs"), F.sum("size").alias("size"))
+                 .select("node", F.col("c.set_id").alias("centre"), F.col("c.group").alias("of_centre"),
+                         ((F.col("pairs") <= CROWD_PAIRS) & (F.col("size") <= CROWD_ITEMS)).alias("whole")))
+        crowds = checkpoint(crowds.join(nodes, "node"))
+        whole = (crowds.where("whole").select("node", "set_id", (F.col("group") != F.col("main")).alias("outside"))
+                 .join(items, "set_id").groupBy("node").applyInArrow(similar_members, "a long, b long"))
+        others = crowds.where("NOT whole AND set_id != centre")
         near = checkpoint(_agreeing(others.where("group != of_centre").select("set_id", "centre")
                                     .toDF("a", "b"), members))
         best = near.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
-        found = checkpoint(confirmed(best, items))
+        found = checkpoint(confirmed(best, items).union(whole))
         if not found.isEmpty():
             groups = components(found if groups is None else found.union(groups))
         few, crowds = _meet(_branch(others.select("set_id", "node"), members), groups)

@@ -11,6 +11,7 @@ import string
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -312,3 +313,37 @@ def test_empty_tables(spark, none):
 def test_stages_keep_the_columns(spark, docs, sf001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf001).columns == docs.columns
+
+
+def test_members_of_a_crowd_equal_brute_force():
+    rng = random.Random(5)
+    sets = [frozenset(rng.sample(range(40), rng.randrange(1, 38))) for _ in range(150)]
+    sets += [s | {rng.randrange(40, 60)} for s in sets]
+    similar = lambda x, y: 100 * len(x & y) >= 75 * len(x | y)
+    first = list(range(len(sets)))
+    linked = [(a, b) for a in range(len(sets)) for b in range(a) if similar(sets[a], sets[b])]
+    while any(first[a] != first[b] for a, b in linked):
+        for a, b in linked:
+            first[a] = first[b] = min(first[a], first[b])
+    crowd = pa.table({"set_id": range(1000, 1000 + len(sets)), "items": [sorted(s) for s in sets],
+                      "outside": [True] * len(sets)})
+    got = near_duplicates.similar_members(crowd)
+    assert dict(zip(got["b"].to_pylist(), got["a"].to_pylist())) == {
+        1000 + i: 1000 + f for i, f in enumerate(first) if f != i}
+
+
+def test_a_large_crowd_around_the_threshold_equals_brute_force(spark):
+    # A third of each text is made of passages that others have too, so that most pairs differ by a little too much.
+    rng = random.Random(6)
+    passages = [[[f"p{k}v{v}x{i}" for i in range(12)] for v in range(12)] for k in range(6)]
+    texts = [[f"t{i}" for i in range(150)] + [w for p in passages for w in rng.choice(p)] for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).collect()
+    group = list(range(len(texts)))
+    texts = [set(zip(*(w[i:] for i in range(5)))) for w in texts]
+    linked = [(a, b) for a in range(len(texts)) for b in range(a)
+              if 100 * len(texts[a] & texts[b]) >= 75 * len(texts[a] | texts[b])]
+    while any(group[a] != group[b] for a, b in linked):
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
