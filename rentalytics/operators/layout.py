@@ -13,7 +13,12 @@ def salted_join(facts: DataFrame, per_key: DataFrame, key: str, deal_by: Column,
                 how: str = "inner", salts: int = SALTS) -> DataFrame:
     """Join fact rows to a table with one row per key.  Facts of one key are
     dealt into ``salts`` parts by the hash of ``deal_by``, and the key's row is
-    repeated once for each part, so no task receives a whole hot key."""
+    repeated once for each part, so no task receives a whole hot key.
+
+    The copies come from a join and not from an ``explode``, whose result Spark
+    takes to be as small as its input: it would then send all copies of a long
+    table through the driver to every executor."""
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(salts)).cast("int"))
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    parts = per_key.sparkSession.range(salts).select(F.col("id").cast("int").alias("_salt"))
+    copies = per_key.crossJoin(F.broadcast(parts))
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")

@@ -54,3 +54,13 @@ def test_salted_join_keeps_every_fact_once(spark):
         joined = salted_join(facts, per_key, "k", F.col("v"), how)
         assert joined.count() == joined.select("v").distinct().count() == rows
         assert joined.where("label != k").count() == 0
+
+
+def test_salted_join_does_not_broadcast_the_copies_of_a_long_table(spark):
+    """The table itself is below the limit for broadcasts, its copies are not."""
+    facts = spark.range(10**8).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
+    per_key = spark.range(10**6).select(F.col("id").alias("k"))
+    for how in ("inner", "left"):
+        joined = salted_join(facts, per_key, "k", F.col("v"), how)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
