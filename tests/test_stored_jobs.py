@@ -162,3 +162,17 @@ def test_report_answers_equal_their_own_jobs(spark, odd):
         written, own = spark.read.parquet(f"{dst}/{row.answer}"), jobs[row.answer](spark, odd)
         assert written.dtypes == own.dtypes and written.count() == row.result_rows
         assert written.exceptAll(own).isEmpty() and own.exceptAll(written).isEmpty()
+
+
+def test_prices_of_many_listings_are_not_broadcast(spark):
+    """The levels are below the limit for broadcasts, their copies for hot
+    listings are not."""
+    path = _folder()
+    season = spark.range(85).selectExpr("int(id % 12) AS month", "int(id / 12) AS weekday", "1D AS factor")
+    levels = spark.range(500_000).selectExpr("id AS listing_id", "100D AS level")
+    price_model.PriceModel(season, levels).save(path)
+    calendar = spark.range(10**8).selectExpr("id % 500000 AS listing_id", "date_from_unix_date(int(id % 365)) AS date")
+    predicted = price_model.PriceModel.load(spark, path).predict(calendar)
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    # The season's few rows are the one broadcast.
+    assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") == 1
