@@ -11,10 +11,12 @@ filters, and only these filters are shuffled.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,23 +87,37 @@ def count_texts(docs: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
 
 
 class Vocabulary:
-    """Numbers from 1 for the frequent words of each language."""
+    """Numbers from 1 for the frequent words of each language.
 
-    def __init__(self, words: list[tuple[str, str]]):
-        self.words = [("", ""), *words]
+    The words stay in Arrow columns, which is all that is sent to executors;
+    only there are they looked up by text."""
+
+    def __init__(self, words: pa.Table):
+        words = words.combine_chunks()
+        self.langs = words.column("lang").dictionary_encode().combine_chunks()
+        self.words = words.column("phrase").cast(pa.large_string()).combine_chunks()
         self.bits = max(1, len(words).bit_length())
-        self.numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
-        for number, (lang, word) in enumerate(words, 1):
-            self.numbers[lang][word.encode()] = number
+
+    @cached_property
+    def numbers(self) -> dict[str, dict[bytes, int]]:
+        """The number of each word, by language."""
+        found: dict[str, dict[bytes, int]] = defaultdict(dict)
+        for number, (lang, word) in enumerate(zip(self.langs, self.words), 1):
+            found[lang.as_py()][word.as_py().encode()] = number
+        return found
 
     def encode(self, lang: str, text: str) -> np.ndarray:
         """The numbers of a text's words; 0 stands for others and for stops."""
         words = tokens(text)
         return np.fromiter(map(self.numbers.get(lang, {}).get, words, repeat(0)), np.uint64, len(words))
 
-    def phrase(self, numbers: list[int]) -> tuple[str, str]:
-        """The language and the text of a phrase."""
-        return self.words[numbers[0]][0], " ".join(self.words[n][1] for n in numbers if n)
+    def phrases(self, numbers: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
+        """The languages and the texts of phrases, given the numbers of their
+        first words, their second words and so on; 0 stands for no word."""
+        at = [pa.array(n.astype(np.int64) - 1, mask=n == 0) for n in numbers]
+        texts = pc.binary_join_element_wise(*(self.words.take(a) for a in at), pa.scalar(" ", pa.large_string()),
+                                            null_handling="skip")
+        return self.langs.take(at[0]).cast(pa.string()), texts.cast(pa.string())
 
 
 def _pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,10 +183,9 @@ def count_packed(docs: DataFrame, vocabulary, shards: int, min_count: int, pairs
         left, right = layout.join(quotients[often], remainders[often])
         low = np.uint64((1 << bits) - 1)
         numbers = [left >> np.uint64(bits), left & low, right >> np.uint64(bits), right & low] if longer else [left, right]
-        found = [words.phrase(phrase) for phrase in zip(*(n.tolist() for n in numbers))]
+        langs, texts = words.phrases(numbers)
         packed = (left << np.uint64(bits)) | right if not longer else left
-        return pa.table({"lang": pa.array([lang for lang, _ in found], pa.string()),
-                         "phrase": pa.array([phrase for _, phrase in found], pa.string()),
+        return pa.table({"lang": langs, "phrase": texts,
                          "a": pa.array(counts[often], pa.int64()), "packed": pa.array(packed.view(np.int64), pa.int64())})
 
     filters = docs.mapInArrow(count, "shard long, runs binary, remainders binary, counts binary")
@@ -190,11 +205,11 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shared_words: int
         return words.union(checkpoint(count_texts(docs, tuple(range(2, LONGEST + 1))).where(kept)))
     total = words.where(F.col("phrase") == "").agg(F.sum("a")).first()[0] or 0
     shards = max(5, (total // SHARD_WORDS).bit_length())
-    vocabulary = context.broadcast(Vocabulary([(r.lang, r.phrase) for r in frequent.collect()]))
+    vocabulary = context.broadcast(Vocabulary(frequent.select("lang", "phrase").toArrow()))
     pairs = checkpoint(count_packed(docs, vocabulary, shards, min_count))
     shared = None
     if pairs.count() <= shared_pairs:
-        packed = np.array([r.packed for r in pairs.select("packed").collect()], np.int64).view(np.uint64)
+        packed = pairs.select("packed").toArrow().column("packed").to_numpy().view(np.uint64)
         shared = context.broadcast(np.sort(packed))
     longer = checkpoint(count_packed(docs, vocabulary, shards, min_count, shared, longer=True))
     return words.union(pairs.drop("packed")).union(longer.drop("packed"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -174,3 +175,17 @@ def test_filters_lose_nothing(half, shard):
             assert (left, right) not in counts
             counts[int(left), int(right)] = int(n)
     assert counts == Counter(zip(*pairs.tolist()))
+
+
+def test_frequent_phrases_take_little_memory_of_the_caller(spark):
+    """Words and pairs come as columns, not as an object for each of them."""
+    docs = spark.range(2000).selectExpr(
+        "'en' AS lang", "array_join(transform(sequence(0, 39), i -> concat('w', id * 40 + i)), ' ') AS text")
+    tracemalloc.start()
+    try:
+        found = phrases.count_phrases(docs, min_count=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.count() == 1 + 80_000 + 2000 * (39 + 38 + 37)
+    assert peak < 10_000_000
