@@ -40,9 +40,9 @@ GATES = 8
 #: Bytes after which a text's weights are renewed, and how fast they move.
 SEGMENT = 512
 RATE = 0.5
-#: Bytes of the training sample that the gates' first weights are fitted on,
-#: about.
-SAMPLE_BYTES = 400_000
+#: Steps in which logits are told apart where the gates' first weights are
+#: fitted, and the farthest from zero, on a scale that is finer near zero.
+LEVELS, FARTHEST = 24, 2.4
 #: Words whose counts all executors get, at most.
 FREQUENT_WORDS = 500_000
 #: Different words that a task counts before it passes them on.
@@ -183,14 +183,47 @@ def mix(events: tuple, logit_tables: list[np.ndarray], weights: np.ndarray, size
     return -np.bincount(texts, loss, size) / np.log(10)
 
 
-def first_weights(events: tuple, logit_tables: list[np.ndarray], steps: int = 60) -> np.ndarray:
-    """Weights by predictor and gate, fitted on a sample of training texts."""
-    slots, bits, gates, *_ = events
-    logits = [table[slot] for table, slot in zip(logit_tables, slots)]
+def levels(logits: np.ndarray) -> np.ndarray:
+    """The level of each logit, from 0 to LEVELS - 1."""
+    scaled = np.sign(logits) * np.log1p(np.abs(logits)) / FARTHEST
+    return np.clip(np.rint((scaled + 1) / 2 * (LEVELS - 1)), 0, LEVELS - 1).astype(np.int32)
+
+
+def count_cells(docs: DataFrame, shared) -> tuple[np.ndarray, np.ndarray]:
+    """How many bits of all training texts fall in each cell, which is what the
+    predictors' levels, the gate and the bit have in common: cells and counts.
+    ``shared`` is a broadcast of the prefix code and the logit tables."""
+    size = LEVELS**PREDICTORS * GATES * 2
+
+    def count(batches):
+        code, fitted = shared.value
+        steps = [levels(x) * np.int32(LEVELS**i * GATES * 2) for i, x in enumerate(fitted)]
+        counts = np.zeros(size, np.int64)
+        for batch in (part for b in batches for part in chunks(b, 500_000)):
+            mask = pa.array([not held_out(i) for i in batch.column("doc_id").to_pylist()], pa.bool_())
+            slots, bits, gates, *_ = bit_events(batch.filter(mask).column("text"), code)
+            cells = gates * np.int32(2) + bits
+            for step, slot in zip(steps, slots):
+                cells += step[slot]
+            counts += np.bincount(cells, minlength=size)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    table = (docs.select("doc_id", "text").mapInArrow(count, "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow())
+    return table.column("cell").to_numpy(), table.column("n").to_numpy()
+
+
+def first_weights(cells: np.ndarray, counts: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Weights by predictor and gate, fitted on the counted bits."""
+    scaled = (np.arange(LEVELS) / (LEVELS - 1) * 2 - 1) * FARTHEST
+    middle = np.sign(scaled) * np.expm1(np.abs(scaled))
+    bits, gates = cells % 2, cells // 2 % GATES
+    logits = [middle[cells // (2 * GATES * LEVELS**i) % LEVELS] for i in range(PREDICTORS)]
     weights = np.full((PREDICTORS, GATES), 1 / PREDICTORS)
-    sizes = np.maximum(1, np.bincount(gates, minlength=GATES))
+    sizes = np.maximum(1, np.bincount(gates, counts, GATES))
     for _ in range(steps):
-        error = bits - 1 / (1 + np.exp(-sum(weights[i][gates] * x for i, x in enumerate(logits))))
+        error = counts * (bits - 1 / (1 + np.exp(-sum(weights[i][gates] * x for i, x in enumerate(logits)))))
         for i, x in enumerate(logits):
             weights[i] += 0.3 * np.bincount(gates, error * x, GATES) / sizes
     return weights.astype(np.float32)
@@ -251,17 +284,13 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 
 
 def fit_model(docs: DataFrame, byte_counts: np.ndarray) -> tuple:
-    """The prefix code, each predictor's table and the gates' first weights.
-    The weights are fitted on a sample of whole training texts."""
-    learnt = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")),
-                    F.lit(HOLD_OUT)) != 0
-    share = min(1.0, SAMPLE_BYTES / max(1, byte_counts.sum()))
-    sample = docs.where(learnt).select("text").sample(fraction=share, seed=3)
-    texts = pa.array([r.text for r in sample.collect()], pa.string())
+    """The prefix code, each predictor's table and the gates' first weights,
+    all learnt from every training text."""
     code = prefix_code(byte_counts)
     fitted = count_contexts(docs, code)
-    weights = (first_weights(bit_events(texts, code), fitted) if len(texts)
-               else np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast((code, fitted))
+    weights = first_weights(*count_cells(docs, shared))
+    shared.unpersist()
     return code, fitted, weights
 
 

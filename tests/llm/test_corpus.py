@@ -11,6 +11,7 @@ import string
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -268,6 +269,21 @@ def test_scores(docs, rows):
     assert got[68].bits_per_byte < got[5].bits_per_byte < 8
 
 
+def test_first_weights_are_fitted_on_all_training_texts(spark, monkeypatch):
+    """More text than one task scores at once, and every bit of it counts."""
+    rng = random.Random(3)
+    texts = [(i, " ".join(rng.choices(("one", "two", "three", "seventeen"), k=900))) for i in range(300)]
+    counted = []
+    fit = context_mixing.first_weights
+    monkeypatch.setattr(context_mixing, "first_weights", lambda cells, n: counted.append(int(n.sum())) or fit(cells, n))
+    learnt = [text for i, text in texts if zlib.crc32(str(i).encode()) % 10]
+    byte_counts = np.bincount(np.frombuffer("".join(learnt).encode(), np.uint8), minlength=256)
+    code, _, weights = context_mixing.fit_model(spark.createDataFrame(texts, "doc_id long, text string"), byte_counts)
+    # Each text is ended by a zero byte.
+    assert counted == [int((byte_counts * code[0]).sum() + len(learnt) * code[0][0])]
+    assert np.isfinite(weights).all() and (weights.sum(axis=0) > 0.3).all()
+
+
 @pytest.mark.parametrize("frequent", [0, 20, context_mixing.FREQUENT_WORDS])
 def test_word_scores_equal_brute_force(spark, docs, rows, frequent):
     """With rows without an id, repeated ids and a last batch of three texts;
