@@ -62,19 +62,21 @@ def booking_lead_time(scrapes: DataFrame, listings: DataFrame) -> DataFrame:
     next to it and change nothing.  Nights without a real date count, but not
     in the mean.  Observations are ordered within a night and day first; each
     of those days then is one row in the order of the night's days, so that no
-    task sorts all that was seen of a listing, or of a night, at once."""
+    task sorts all that was seen of a listing, or of a night, at once.  A day's
+    last observation carries its counts: nearly every observation has a day of
+    its own, and a group for each would take more memory than the sort."""
     day = ("listing_id", "date", "scraped_on")
     in_day = Window.partitionBy(*day).orderBy("observation_id")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_day = Window.partitionBy("listing_id", "date").orderBy("scraped_on")
     is_open = F.col("open")
     before = F.lag("open")
     seen = (scrapes.select(*day, "observation_id", is_exactly("available", "t").alias("open"))
-            .withColumn("before", before.over(in_day)))
-    days = (seen.groupBy(*day)
-            .agg(F.count_if(F.col("before") & ~is_open).alias("bookings"),
-                 F.count_if(~F.col("before") & is_open).alias("releases"),
-                 F.min_by("open", "observation_id").alias("first"),
-                 F.max_by("open", "observation_id").alias("open"))
+            .withColumns({"before": before.over(in_day), "after": F.lead("open").over(in_day)}))
+    days = (seen.select(*day, "open", "after", F.first("open").over(so_far).alias("first"),
+                        F.count_if(F.col("before") & ~is_open).over(so_far).alias("bookings"),
+                        F.count_if(~F.col("before") & is_open).over(so_far).alias("releases"))
+            .where(F.col("after").isNull()).drop("after")
             .withColumn("before", before.over(by_day)))
     ahead = F.datediff(strict_iso_date("date"), "scraped_on")
     changes = days.select(
