@@ -23,7 +23,7 @@ from rentalytics.llm.token_counts import SPACE_MARK, counts_by_word, model_file
 from rentalytics.sources.tables import read_table
 
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 PART = re.compile(r" *[^ \n]+| +|\n")
 
 
@@ -47,18 +47,29 @@ class Transducer(dict):
                 self.ids[p.piece], self.scores[p.piece] = i, p.score
                 text = p.piece.replace(SPACE_MARK, " ").encode()
             self.output.append(text)
-        self.longest = max(map(len, self.ids))
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
+        #: For every beginning of a piece, the longest arc that it starts with.
+        self.arcs = {"": ""}
+        for piece in self.ids:
+            for size in range(1, len(piece) + 1):
+                start = piece[:size]
+                if start not in self.arcs:
+                    self.arcs[start] = start if size == 1 or start in self.ids else self.arcs[start[:-1]]
         self.weights: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair until none is left."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
-            parts[-best[1]:2 - best[1]] = ["".join(parts[-best[1]:2 - best[1]])]
+        parts, score, never = list(text), self.scores.get, float("-inf")
+        scores = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != never:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], never)
+        return parts
 
     def follows(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left`` at a finite weight."""
@@ -72,34 +83,37 @@ class Transducer(dict):
     def path(self, word: str) -> list[str]:
         """The pieces along the shortest path through a word."""
         pieces: list[str] = []
-        starts, size = [0], min(self.longest, len(word))
-        while starts[-1] < len(word):
-            at = starts[-1]
-            while size > 0:
-                piece = word[at:at + size]
-                if ((piece in self.ids or size == 1)
-                        and (not pieces or self.follows(pieces[-1], piece))):
-                    break
-                size -= 1
-            if size:
+        arcs, known, size = self.arcs, self.weights.get, len(word)
+        at, last, piece = 0, "", None
+        while at < size:
+            if piece is None:  # the longest arc from here
+                piece = word[at]
+                for end in range(at + 2, size + 1):
+                    arc = arcs.get(word[at:end])
+                    if arc is None:
+                        break
+                    piece = arc
+            while piece and last and not (known((last, piece)) or self.follows(last, piece)):
+                piece = arcs[piece[:-1]]
+            if piece:
                 pieces.append(piece)
-                starts.append(at + size)
-                size = min(self.longest, len(word) - starts[-1])
+                at += len(piece)
+                last, piece = piece, None
             else:  # no way on from here: shorten the piece before
-                starts.pop()
-                size = len(pieces.pop()) - 1
+                at -= len(pieces.pop())
+                last, piece = pieces[-1] if pieces else "", arcs[last[:-1]]
         return pieces
 
+    def spelled(self, char: str) -> bytes:
+        """The packed ids of the bytes of a character without a piece."""
+        return np.array([self.bytes[b] for b in char.encode()], np.int32).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.path(word.replace(" ", SPACE_MARK)):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.bytes[b] for b in piece.encode())
+        packed = b"".join([self.packed.get(piece) or self.spelled(piece)
+                           for piece in self.path(word.replace(" ", SPACE_MARK))])
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self[word] = packed = np.array(ids, np.int32).tobytes()
+        self[word] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:

@@ -103,6 +103,24 @@ def test_token_counts_and_ids_equal_the_library(docs, rows):
     assert texts == {i: (text or "").replace("▁", " ") for i, text, *_ in rows}
 
 
+def test_merging_a_word_scores_each_pair_of_neighbours_once():
+    class Counted(dict):
+        def __contains__(self, pair):
+            looked_up.append(pair)
+            return super().__contains__(pair)
+
+        def get(self, pair, default=None):
+            looked_up.append(pair)
+            return super().get(pair, default)
+
+    with open(token_counts.model_file(), "rb") as file:
+        transducer = sentencepiece_transducer.Transducer(file.read())
+    looked_up, transducer.scores = [], Counted(transducer.scores)
+    word = "international" * 10
+    assert "".join(transducer.merge(word)) == word
+    assert len(looked_up) < 3 * len(word)
+
+
 def test_packing_places_every_token_once(docs):
     counts = token_counts.count_tokens(docs, token_counts.model_file())
     want = {r.doc_id: r.n_tokens for r in counts.collect()}
