@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,14 +44,18 @@ def learning_nights(calendar: DataFrame) -> DataFrame:
 class PriceModel:
     """``season`` has a factor for each month and weekday, and one for nights
     without a date; ``levels`` has each listing's level in cents, and the
-    market's, whose listing_id is NULL."""
+    market's, whose listing_id is NULL.  A fitted model keeps the ``counts`` of
+    its learning nights on disk until it is saved."""
 
     season: DataFrame
     levels: DataFrame
+    counts: DataFrame | None = None
 
     def save(self, path: str, mode: str = "errorifexists") -> None:
         self.season.write.mode(mode).parquet(f"{path.rstrip('/')}/season")
         self.levels.write.mode(mode).parquet(f"{path.rstrip('/')}/levels")
+        if self.counts is not None:
+            self.counts.unpersist()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:
@@ -87,12 +92,15 @@ def fit(calendar: DataFrame) -> PriceModel:
     every prediction is zero."""
     spark = calendar.sparkSession
     days = _one_hot(spark)
-    cells = (learning_nights(calendar)
-             .groupBy("listing_id", F.month("date").alias("month"), F.weekday("date").alias("weekday"))
-             .agg(F.sum(F.col("price").cast("double")).alias("total"), F.count("*").alias("nights"),
-                  F.count_if(F.col("price") > 0).alias("n"),
-                  F.avg(F.when(F.col("price") > 0, F.log("price"))).alias("y"))
-             .join(F.broadcast(days), ["month", "weekday"]))
+    # Every step below starts from these counts: kept, they take one pass over
+    # the calendar instead of one for each step.
+    counts = (learning_nights(calendar)
+              .groupBy("listing_id", F.month("date").alias("month"), F.weekday("date").alias("weekday"))
+              .agg(F.sum(F.col("price").cast("double")).alias("total"), F.count("*").alias("nights"),
+                   F.count_if(F.col("price") > 0).alias("n"),
+                   F.avg(F.when(F.col("price") > 0, F.log("price"))).alias("y"))
+              .persist(StorageLevel.DISK_ONLY))
+    cells = counts.join(F.broadcast(days), ["month", "weekday"])
 
     # Differences from the listing's own means leave only what is common to
     # all listings.
@@ -119,7 +127,7 @@ def fit(calendar: DataFrame) -> PriceModel:
         F.lit(None).cast("long").alias("listing_id"), "level")
     undated = season.agg(F.avg("factor")).select(F.lit(0).alias("month"), F.lit(0).alias("weekday"),
                                                  F.col("avg(factor)").alias("factor"))
-    return PriceModel(season.union(undated), levels.union(market))
+    return PriceModel(season.union(undated), levels.union(market), counts)
 
 
 def held_out_error(predicted: DataFrame) -> DataFrame:

@@ -116,6 +116,22 @@ def test_held_out_prices_change_no_prediction(spark, sf001):
     assert a.select("listing_id", "date", "p").exceptAll(b.select("listing_id", "date", "p")).isEmpty()
 
 
+def test_price_model_reads_the_calendar_once(spark):
+    nights = spark.range(300).selectExpr("id % 3 AS listing_id", "date_add(DATE'2024-01-01', int(id)) AS date",
+                                         "true AS available", "int(100 + id % 7) AS price")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    model = price_model.fit(nights.mapInArrow(counted, nights.schema))
+    model.save(_folder())
+    assert rows_read.value == 300
+    assert not model.counts.is_cached
+
+
 def test_price_model_of_no_and_of_free_nights(spark):
     schema = "listing_id long, date date, available boolean, price int"
     nights = spark.sql("SELECT 1L listing_id, DATE'2024-01-02' date, true available, 0 price UNION ALL "
