@@ -1,19 +1,17 @@
-"""Near-duplicate documents by a chosen-path set-similarity join.
+"""Near-duplicate documents by minwise hashing and a chosen-path join.
 
 A document is the set of its shingles of five words.  Sixty-four minwise
 tokens, the least shingles under as many random orders, stand for a set: two
 sets agree on each with a chance equal to their Jaccard similarity.
 
-Several independent trees find candidates.  A tree's root sends every document
-along the path of one minwise token, to where the documents with the same
-token meet.  Where few meet, all of them are compared.  A crowd is compared
-with the one whose tokens are the most common, which among copies is the text
-they were made from, and branches again by further tokens.  Documents with so
-many shingles of their own that they can have no partner leave the crowds
-first.  A crowd whose full sets fit into one task with ease is then compared
-there, all members with all.  Larger ones branch on, where documents that are
-linked already need no comparison with each other but stay as partners for the
-rest.  Links are confirmed on the full sets.
+Documents that agree on all tokens of a band meet at a node.  Nodes with the
+same members count once, and all members of a node are compared on their full
+sets in one task.  Crowds that are too large for that are first cleared of
+documents with so many shingles of their own that they can have no partner.
+Then they are compared with a centre, the one whose tokens are the most common,
+which among copies is the text they were made from, and branch by further
+tokens until they fit.  Documents that are linked already need no comparison
+with each other there but stay as partners for the rest.
 """
 
 from __future__ import annotations
@@ -34,23 +32,16 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
 TOKENS = 64
-#: Trees; two sets of the least similarity miss each other at every root with
-#: a chance of 0.25 ** TREES.
-TREES = 16
-#: A crowd branches by one further token, and one in so many by a second.
-#: These 1.5 branches are more than the inverse of the least similarity: the
-#: common paths of two sets of that similarity die out in a tree with a chance
-#: of 2/3 however deep it grows, and in all trees with one of 0.0015.
+#: Bands, and tokens of each; two sets of the least similarity miss each other
+#: in all bands with a chance of (1 - 0.75 ** 3) ** 21, one in 100,000.
+BANDS, BAND_TOKENS = 21, 3
+#: A large crowd branches by one further token, and one in so many by a second.
+#: These 1.5 branches are more than the inverse of the least similarity, so that
+#: the common paths of similar sets do not thin out on the way.
 SECOND_BRANCH = 2
-#: Documents of a node that are compared with all others there, at most; more
-#: make a crowd.
-SMALL_NODE = 32
-#: Times that crowds branch before full sets are made for those left in them:
-#: documents that share no more than a frequent phrase have parted by then.
-EARLY_BRANCHES = 2
 #: Comparisons, and shingles of all members, up to which a crowd is compared on
-#: full sets by one task: a second of work and some 100 MB at most.
-CROWD_PAIRS = 2**18
+#: full sets by one task: some seconds of work and 200 MB at most.
+CROWD_PAIRS = 2**24
 CROWD_ITEMS = 2**20
 #: Share of equal tokens from which a pair is confirmed on full sets: over
 #: four standard deviations below the least similarity.
@@ -119,31 +110,38 @@ def agreement(left: Column, right: Column) -> Column:
     return F.aggregate(same, F.lit(0), lambda n, x: n + x) / TOKENS
 
 
-def _meet(rows: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows (set_id, node) with each set's group, of nodes where few sets are
-    outside the largest group (``main``), and of crowds.  ``groups`` (node,
-    component) are the sets linked so far; any other set is its own group.
-    Nodes with a single group need no comparison and are left out."""
+def _meet(rows: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Crowds: rows (set_id, size, node) of nodes where sets of different groups
+    meet, with each set's group, the node's largest group (``main``) and whether
+    the node fits one task (``whole``).  ``groups`` (node, component) are the
+    sets linked so far; any other set is its own group.  Of nodes with the same
+    members one is left."""
     if groups is None:
         rows = rows.withColumn("group", F.col("set_id"))
-        sizes = rows.groupBy("node").agg((F.count("*") - 1).alias("outside"), F.min("group").alias("main"))
     else:
         rows = (rows.join(groups.toDF("set_id", "group"), "set_id", "left")
                 .withColumn("group", F.coalesce("group", "set_id")))
-        sizes = (rows.groupBy("node", "group").count().groupBy("node")
-                 .agg((F.sum("count") - F.max("count")).alias("outside"),
-                      F.max(F.struct("count", "group"))["group"].alias("main")))
-    rows = checkpoint(rows.join(sizes.where("outside > 0"), "node"))
-    return (rows.where(F.col("outside") < SMALL_NODE).drop("outside"),
-            rows.where(F.col("outside") >= SMALL_NODE))
+    sums = [F.sum("count").alias("count"), F.sum("size").alias("size"),
+            F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")]
+    own = [F.count("*").alias("count"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("x"),
+           F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")]
+    if groups is None:
+        nodes = rows.groupBy("node").agg(*own, F.lit(1).cast("long").alias("most"), F.min("group").alias("main"))
+    else:
+        nodes = rows.groupBy("node", "group").agg(*own).groupBy("node").agg(
+            F.max("count").alias("most"), F.max(F.struct("count", "group"))["group"].alias("main"), *sums)
+    whole = (F.col("count") * (F.col("count") - F.col("most")) <= CROWD_PAIRS) & (F.col("size") <= CROWD_ITEMS)
+    nodes = (nodes.where("count > most").withColumn("whole", whole).groupBy("count", "x", "y")
+             .agg(F.min(F.struct("node", "main", "whole")).alias("n")).select("n.*"))
+    return checkpoint(rows.join(nodes, "node"))
 
 
 def _branch(crowds: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The nodes (set_id, node) that the members of crowds go on to."""
+    """The nodes (set_id, size, node) that the members of crowds go on to."""
     token = lambda i: F.get("tokens", F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int"))
     second = F.when(F.pmod(F.xxhash64("node"), F.lit(SECOND_BRANCH)) == 0,
                     F.xxhash64("node", F.lit(1), token(1)))
-    return crowds.join(tokens, "set_id").select("set_id", F.explode(F.array_compact(F.array(
+    return crowds.join(tokens, "set_id").select("set_id", "size", F.explode(F.array_compact(F.array(
         F.xxhash64("node", F.lit(0), token(0)), second))).alias("node"))
 
 
@@ -156,14 +154,6 @@ def _agreeing(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
             .where(F.col("agreement") >= MIN_AGREEMENT))
 
 
-def _pairs(few: DataFrame, tokens: DataFrame) -> DataFrame:
-    """All pairs of sets of different groups that meet and may be similar."""
-    met = few.where("group != main").alias("x").join(few.alias("y"), "node").where(
-        "x.group != y.group AND (y.group = y.main OR x.set_id < y.set_id)")
-    return _agreeing(met.select(F.least("x.set_id", "y.set_id").alias("a"),
-                                F.greatest("x.set_id", "y.set_id").alias("b")), tokens)
-
-
 def confirmed(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets (set_id, items) are similar."""
     common = F.size(F.array_intersect("left", "right"))
@@ -185,7 +175,7 @@ def partnered(crowds: DataFrame, items: DataFrame) -> DataFrame:
     size = F.size("items")
     alone = own.join(members.select("set_id", size.alias("size")), "set_id").where(
         100 * (F.col("size") - F.col("own")) < MIN_PERCENT * F.col("size"))
-    return crowds.select("set_id", "node").join(alone.select("set_id"), "set_id", "left_anti")
+    return crowds.join(alone.select("set_id"), "set_id", "left_anti")
 
 
 def similar_members(crowd: pa.Table) -> pa.Table:
@@ -203,16 +193,20 @@ def similar_members(crowd: pa.Table) -> pa.Table:
     width = 2**22 // len(ids) + 1
     for start in range(0, np.count_nonzero(shared), width):
         here = (item >= start) & (item < start + width)
-        holds = np.zeros((len(ids), width), np.float32)
+        holds = np.zeros((len(ids), min(width, np.count_nonzero(shared) - start)), np.float32)
         holds[owner[here], item[here] - start] = 1
         common += holds[rows] @ holds.T
-    common = common.astype(np.int64)
-    a, b = np.nonzero(100 * common >= MIN_PERCENT * (sizes[rows, None] + sizes - common))
-    a, first = rows[a], np.arange(len(ids))
+    # In parts, as whole matrices of numbers would take many times the memory.
+    parts = [slice(i, i + 2**20 // len(ids) + 1) for i in range(0, len(rows), 2**20 // len(ids) + 1)]
+    similar = [100 * common[p].astype(np.int64) >= MIN_PERCENT * (sizes[rows[p], None] + sizes - common[p])
+               for p in parts]
+    first = np.arange(len(ids))
     while True:
         lower = first.copy()
-        np.minimum.at(lower, a, first[b])
-        np.minimum.at(lower, b, first[a])
+        for p, links in zip(parts, similar):
+            own = rows[p]
+            lower[own] = np.minimum(lower[own], np.where(links, first, len(ids)).min(axis=1))
+            lower = np.minimum(lower, np.where(links, first[own, None], len(ids)).min(axis=0))
         lower = lower[lower]
         if (lower == first).all():
             break
@@ -221,74 +215,53 @@ def similar_members(crowd: pa.Table) -> pa.Table:
     return pa.table({"a": ids[first[linked]], "b": ids[linked]})
 
 
-def _links_in_crowds(crowds: DataFrame, tokens: DataFrame,
-                     items: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """Groups (node, component) of members of crowds that are linked through
-    centres, and all candidate pairs found there.  A centre is one of the
-    members with the most common tokens, another in every crowd."""
-    groups = pairs = None
-    if crowds.isEmpty():
-        return None, None
-    ids = crowds.select("set_id").distinct()
-    members = checkpoint(tokens.join(ids, "set_id", "left_semi"))
+def _links_in_whole(crowds: DataFrame, items: DataFrame) -> DataFrame:
+    """The links within the crowds that fit one task."""
+    return checkpoint(crowds.where("whole").select("node", "set_id", (F.col("group") != F.col("main")).alias("outside"))
+                      .join(items, "set_id").groupBy("node").applyInArrow(similar_members, "a long, b long"))
+
+
+def _links_in_large(crowds: DataFrame, links: DataFrame, tokens: DataFrame, items: DataFrame) -> DataFrame:
+    """``links`` and those within crowds that do not fit one task.  A centre is
+    one of the members with the most common tokens, another in every crowd."""
+    crowds = _meet(partnered(crowds.select("set_id", "size", "node"), items))
+    members = checkpoint(tokens.join(crowds.select("set_id").distinct(), "set_id", "left_semi"))
     each = members.select("set_id", F.posexplode("tokens").alias("order", "token"))
     common = checkpoint(each.join(each.groupBy("order", "token").count(), ["order", "token"])
-                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common"))
-                        .join(items.select("set_id", F.size("items").alias("size")), "set_id"))
+                        .groupBy("set_id").agg(F.floor(32 * F.log2(F.sum("count"))).alias("common")))
     while not crowds.isEmpty():
-        nodes = (crowds.join(common, "set_id").groupBy("node")
-                 .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id", "group")).alias("c"),
-                      (F.count("*") * F.max("outside")).alias("pairs"), F.sum("size").alias("size"))
-                 .select("node", F.col("c.set_id").alias("centre"), F.col("c.group").alias("of_centre"),
-                         ((F.col("pairs") <= CROWD_PAIRS) & (F.col("size") <= CROWD_ITEMS)).alias("whole")))
-        crowds = checkpoint(crowds.join(nodes, "node"))
-        whole = (crowds.where("whole").select("node", "set_id", (F.col("group") != F.col("main")).alias("outside"))
-                 .join(items, "set_id").groupBy("node").applyInArrow(similar_members, "a long, b long"))
-        others = crowds.where("NOT whole AND set_id != centre")
+        links = links.union(_links_in_whole(crowds, items))
+        large = crowds.where("NOT whole")
+        centres = (large.join(common, "set_id").groupBy("node")
+                   .agg(F.max(F.struct("common", F.xxhash64("node", "set_id"), "set_id", "group")).alias("c"))
+                   .select("node", F.col("c.set_id").alias("centre"), F.col("c.group").alias("of_centre")))
+        others = checkpoint(large.join(centres, "node").where("set_id != centre"))
         near = checkpoint(_agreeing(others.where("group != of_centre").select("set_id", "centre")
                                     .toDF("a", "b"), members))
+        # Pairs within a component need no test, so each set's best one goes first.
         best = near.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
-        found = checkpoint(confirmed(best, items).union(whole))
-        if not found.isEmpty():
-            groups = components(found if groups is None else found.union(groups))
-        few, crowds = _meet(_branch(others.select("set_id", "node"), members), groups)
-        near = near.union(checkpoint(_pairs(few, members)))
-        pairs = near if pairs is None else pairs.union(near)
-    return groups, pairs
+        links = links.union(checkpoint(confirmed(best, items)))
+        groups = components(links)
+        rest = (near.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+                .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
+        links = links.union(checkpoint(confirmed(rest, items)))
+        crowds = _meet(_branch(others.select("set_id", "size", "node"), members), components(links))
+    return links
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The component of each set (set_id, doc_id, tokens) that is similar to
-    another: node, component.
-
-    Pairs within a component need no test.  So each set's best candidate is
-    tested first, and then all that are left between components."""
+    """The component of each set (set_id, doc_id, size, tokens) that is similar
+    to another: node, component."""
     tokens = sets.select("set_id", "tokens")
-    few, crowds = _meet(tokens.select("set_id", F.explode(F.transform(
-        F.slice("tokens", 1, TREES), lambda t, i: F.xxhash64(i, t))).alias("node")))
-    pairs = checkpoint(_pairs(few, tokens))
-    for _ in range(EARLY_BRANCHES):
-        few, crowds = _meet(_branch(crowds.select("set_id", "node"), tokens))
-        pairs = pairs.union(checkpoint(_pairs(few, tokens)))
-    used = (pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
-            .union(crowds.select("set_id")).distinct())
+    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("tokens", BAND_TOKENS * i + 1, BAND_TOKENS)) for i in range(BANDS)])
+    crowds = _meet(sets.select("set_id", "size", F.explode(bands).alias("node")))
+    used = crowds.select("set_id").distinct()
     texts = docs.join(sets.join(used, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
     items = checkpoint(full_sets(texts).where(F.col("set_id").isNotNull())
                        .groupBy("set_id").agg(F.any_value("items").alias("items")))
-    few, crowds = _meet(partnered(crowds, items))
-    pairs = pairs.union(checkpoint(_pairs(few, tokens)))
-    links, more = _links_in_crowds(crowds, tokens, items)
-    pairs = checkpoint((pairs if more is None else pairs.union(more)).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement").distinct())
-    ways = pairs.union(pairs.select("b", "a", "agreement"))
-    best = ways.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
-    best = confirmed(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                     .distinct(), items)
-    links = checkpoint(best if links is None else best.union(links))
-    groups = components(links)
-    rest = (pairs.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
-    return components(links.union(confirmed(rest, items)))
+    links = _links_in_whole(crowds, items)
+    large = crowds.where("NOT whole")
+    return components(links if large.isEmpty() else _links_in_large(large, links, tokens, items))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -302,7 +275,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     all_sketches = checkpoint(sketches(docs))
     sets = checkpoint(all_sketches.where(F.col("set_id").isNotNull()).groupBy("set_id")
-                      .agg(F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens")))
+                      .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"),
+                           F.any_value("tokens").alias("tokens")))
     groups = linked_sets(docs, sets)
     lowest = (sets.select("set_id", "doc_id").join(groups.toDF("set_id", "component"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))

@@ -381,3 +381,28 @@ def test_a_large_crowd_around_the_threshold_equals_brute_force(spark):
         for a, b in linked:
             group[a] = group[b] = min(group[a], group[b])
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
+def test_crowds_beyond_one_task_are_followed_whole(spark, monkeypatch):
+    """Copies of copies and a template, in crowds that have to branch."""
+    monkeypatch.setattr(near_duplicates, "CROWD_PAIRS", 2**11)
+    rng = random.Random(7)
+    texts = [[f"w{i}" for i in range(150)]]
+    while len(texts) < 200:
+        words = list(rng.choice(texts))
+        for at in rng.sample(range(5, 145, 10), 3):
+            words[at] = f"new{len(texts)}x{at}"
+        texts.append(words)
+    texts += [[f"t{i}" for i in range(120)] + [f"own{n}x{i}" for i in range(37 * (n > 0))] for n in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i // 200 * 200 for i in range(400)}
+
+
+def test_members_that_meet_often_are_compared_once(spark):
+    rows = [(s, 5, node) for node in range(20) for s in (1, 2, 3)] + [(s, 5, 30) for s in (1, 2)] + [(4, 5, 31)]
+    rows = spark.createDataFrame(rows, "set_id long, size int, node long")
+    met = lambda groups: sorted((r.node, r.set_id) for r in near_duplicates._meet(rows, groups).collect())
+    assert met(None) == [(0, 1), (0, 2), (0, 3), (30, 1), (30, 2)]
+    linked = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    assert met(linked) == [(0, 1), (0, 2), (0, 3)]
