@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,58 +73,96 @@ def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lengths, codes + (1 << lengths)
 
 
-def contexts(data: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+def contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """What each predictor knows before every byte, as 32-bit hashes: the last
     bytes of the text, or the word up to here."""
-    past, found = np.zeros(len(data), np.uint64), []
-    for back in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(data), np.uint64)
-        before[back:] = data[:-back]
-        before[place < back] = 0
-        past |= before << np.uint64(8 * (back - 1))
-        if back in ORDERS:
-            found.append(past + np.uint64(back))
+    # Eight bytes read as one number: the last one is the lowest.
+    padded = np.concatenate((np.zeros(8, np.uint8), data))
+    past = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    for place in range(max(ORDERS)):
+        near = offsets[:-1][np.diff(offsets) > place] + place
+        past[near] &= np.uint64(256**place - 1)
+    found = [(past & np.uint64(256**order - 1)) + np.uint64(order) for order in ORDERS]
     _, is_space = tables()
-    start = np.concatenate(([True], is_space[data[:-1]])) | (place == 0)
-    start = np.maximum.accumulate(np.where(start, np.arange(len(data)), 0))
+    start = np.concatenate(([True], is_space[data[:-1]]))[:len(data)]
+    start[offsets[:-1][np.diff(offsets) > 0]] = True
+    start = np.flatnonzero(start)
+    length = np.diff(np.append(start, len(data)))
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    found.append((sums[:-1] - sums[start]) * down[start])
+    found.append((sums[:-1] - np.repeat(sums[start], length)) * np.repeat(down[start], length))
     return [((x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32) for x in found]
 
 
-def bit_events(column: pa.Array, code: tuple[np.ndarray, np.ndarray]) -> tuple:
-    """The bits of texts in order, each text ended by a zero byte: slots by
-    predictor, bits, gates, and the place of each segment's first bit with the
-    text it belongs to."""
+def ended_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts, each ended by a zero byte, and where texts start."""
     kind = pa.large_string()
-    ended = pc.binary_join_element_wise(pc.fill_null(column, "").cast(kind), pa.scalar("\0", kind),
-                                        pa.scalar("", kind))
-    data, offsets = text_bytes(ended)
+    return text_bytes(pc.binary_join_element_wise(pc.fill_null(column, "").cast(kind), pa.scalar("\0", kind),
+                                                  pa.scalar("", kind)))
+
+
+def spell(data: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Bytes as bits: how many each has, and every bit with its gate and its
+    node in the code tree."""
     lengths, codes = code
     # Bits, gates and nodes of the code tree for all 256 bytes, one after another.
     depth = np.concatenate([np.arange(n) for n in lengths])
     left = np.repeat(lengths, lengths) - depth
     spelled = np.repeat(codes, lengths)
-    all_bits = ((spelled >> (left - 1)) & 1).astype(np.int8)
+    gates_and_bits = (np.minimum(depth, GATES - 1) * 2 + ((spelled >> (left - 1)) & 1)).astype(np.int8)
     nodes = ((spelled >> left) * 0x85EBCA6B % 2**32).astype(np.uint32)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     n = lengths[data]
     starts = np.cumsum(n) - n
-    at = (np.repeat(((np.cumsum(lengths) - lengths)[data] - starts).astype(np.int32), n)
-          + np.arange(n.sum(), dtype=np.int32))
-    node = nodes[at]
-    slots = []
-    for context in contexts(data, place):
-        slot = np.repeat(context, n)
-        slot ^= node
-        slot *= np.uint32(0x9E3779B1)
-        slot >>= np.uint32(32 - SLOT_BITS)
-        slots.append(slot)
+    at = np.repeat((np.cumsum(lengths) - lengths)[data] - starts, n)
+    at += np.arange(len(at))
+    both = gates_and_bits[at]
+    return n, both & 1, both >> 1, nodes[at]
+
+
+def slots_of(context: np.ndarray, n: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """A predictor's slot for each bit of bytes with these contexts."""
+    slot = np.repeat(context, n)
+    slot ^= node
+    slot *= np.uint32(0x9E3779B1)
+    slot >>= np.uint32(32 - SLOT_BITS)
+    return slot
+
+
+def bit_events(column: pa.Array, code: tuple[np.ndarray, np.ndarray]) -> tuple:
+    """The bits of texts in order, each text ended by a zero byte: slots by
+    predictor, bits, gates, and the place of each segment's first bit with the
+    text it belongs to."""
+    data, offsets = ended_texts(column)
+    n, bits, gates, node = spell(data, code)
+    slots = [slots_of(context, n, node) for context in contexts(data, offsets)]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     first = place % SEGMENT == 0
-    return (slots, all_bits[at], np.minimum(depth, GATES - 1).astype(np.int8)[at], starts[first],
-            owners(offsets)[first])
+    return slots, bits, gates, (np.cumsum(n) - n)[first], owners(offsets)[first]
+
+
+def learnt_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The bytes of training texts and their contexts, some texts at a time."""
+    for batch in (part for b in batches for part in chunks(b)):
+        mask = pa.array([not held_out(i) for i in batch.column("doc_id").to_pylist()], pa.bool_())
+        data, offsets = ended_texts(batch.filter(mask).column("text"))
+        if len(data):
+            yield data, contexts(data, offsets)
+
+
+def distinct_places(data: np.ndarray, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One place for all where predictors know the same and the same byte
+    follows, and how many those are, so that such bytes are spelled once."""
+    key = data.astype(np.uint64)
+    for context in known:
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + context
+    # Sorted by the key's upper bits with the place below them; keys that share
+    # those bits are told apart by the comparison of whole keys.
+    low = np.uint64(2**len(key).bit_length() - 1)
+    order = np.sort((key & ~low) | np.arange(len(key), dtype=np.uint64)) & low
+    key = key[order]
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    return order[first], np.diff(np.append(first, len(key)))
 
 
 def count_contexts(docs: DataFrame, code: tuple) -> list[np.ndarray]:
@@ -134,11 +173,13 @@ def count_contexts(docs: DataFrame, code: tuple) -> list[np.ndarray]:
 
     def count(batches):
         table = np.zeros((PREDICTORS, 2 * 2**SLOT_BITS), np.uint32)
-        for batch in (part for b in batches for part in chunks(b, 500_000)):
-            mask = pa.array([not held_out(i) for i in batch.column("doc_id").to_pylist()], pa.bool_())
-            slots, bits, *_ = bit_events(batch.filter(mask).column("text"), code)
-            for row, slot in zip(table, slots):
-                row += np.bincount((slot << np.uint32(1)) + bits.view(np.uint8), minlength=len(row)
+        for data, known in learnt_texts(batches):
+            for row, context in zip(table, known):
+                # Most bytes follow a context that they followed before: those are spelled once.
+                pairs, times = np.unique((context.astype(np.uint64) << np.uint64(8)) | data, return_counts=True)
+                n, bits, _, node = spell(pairs.astype(np.uint8), code)
+                slot = slots_of((pairs >> np.uint64(8)).astype(np.uint32), n, node)
+                row += np.bincount((slot << np.uint32(1)) + bits.view(np.uint8), np.repeat(times, n), len(row)
                                    ).astype(np.uint32)
         parts = table.reshape(PARTS, width)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()),
@@ -167,6 +208,7 @@ def mix(events: tuple, logit_tables: list[np.ndarray], weights: np.ndarray, size
     """The log10 probability of each of ``size`` texts."""
     slots, bits, gates, starts, texts = events
     logits = [table[slot] for table, slot in zip(logit_tables, slots)]
+    gates = gates.astype(np.intp)
     sign = bits * np.float32(2) - np.float32(1)
     total = sum(weights[i][gates] * x for i, x in enumerate(logits))
     error = sign / (1 + np.exp(sign * total))
@@ -199,13 +241,13 @@ def count_cells(docs: DataFrame, shared) -> tuple[np.ndarray, np.ndarray]:
         code, fitted = shared.value
         steps = [levels(x) * np.int32(LEVELS**i * GATES * 2) for i, x in enumerate(fitted)]
         counts = np.zeros(size, np.int64)
-        for batch in (part for b in batches for part in chunks(b, 500_000)):
-            mask = pa.array([not held_out(i) for i in batch.column("doc_id").to_pylist()], pa.bool_())
-            slots, bits, gates, *_ = bit_events(batch.filter(mask).column("text"), code)
+        for data, known in learnt_texts(batches):
+            order, times = distinct_places(data, known)
+            n, bits, gates, node = spell(data[order], code)
             cells = gates * np.int32(2) + bits
-            for step, slot in zip(steps, slots):
-                cells += step[slot]
-            counts += np.bincount(cells, minlength=size)
+            for step, context in zip(steps, known):
+                cells += step[slots_of(context[order], n, node)]
+            counts += np.bincount(cells, np.repeat(times, n), size).astype(np.int64)
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 

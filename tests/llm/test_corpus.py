@@ -406,3 +406,17 @@ def test_members_that_meet_often_are_compared_once(spark):
     assert met(None) == [(0, 1), (0, 2), (0, 3), (30, 1), (30, 2)]
     linked = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
     assert met(linked) == [(0, 1), (0, 2), (0, 3)]
+
+
+def test_repeated_text_is_spelled_once():
+    texts = ["The same few words, said again. " * 500, "", "ab", None, "Zürich\tab"]
+    data, offsets = context_mixing.ended_texts(pa.array(texts))
+    known = context_mixing.contexts(data, offsets)
+    order, times = context_mixing.distinct_places(data, known)
+    seen = Counter(zip(data.tolist(), *(k.tolist() for k in known)))
+    assert dict(zip(zip(data[order].tolist(), *(k[order].tolist() for k in known)), times.tolist())) == seen
+    assert times.sum() == len(data) == 16_017 and len(order) < 100
+    # A text's first bytes know nothing of the text before it.
+    again = context_mixing.contexts(*context_mixing.ended_texts(pa.array(["ab"])))
+    at = offsets[2]
+    assert [k[at:at + 3].tolist() for k in known] == [k.tolist() for k in again]
