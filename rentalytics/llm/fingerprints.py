op1_document_fingerprints: parse the block bounds once, not for every row

Symptom: CPU per GB rose with the number of documents (as a power of the input: 1.18), and finding each document's block took 58 of 198 task seconds on 0.51 GB.
Evidence: the plan held the bounds as text inside a transform, which Spark does not fold, so every row split and cast all of them, several times.
Fix: the bounds are a constant nested array in the plan; the search over them is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 422 -> 284 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11658 -> 1802 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 131 -> 14 s, peak JVM execution memory of a task 102 -> 135 MB; with hot keys, at 0.6 GB of input CPU 258 -> 174 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -11,6 +11,8 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,11 +71,12 @@ def changed_paragraphs(left: Column, right: Column) -> Column:
 
 def _blocks_at_or_below(key: Column, bounds: list[int]) -> Column:
     """How many of the sorted ``bounds`` are at most ``key``, by a search in
-    two steps, so that a row compares with about two square roots of them."""
+    two steps, so that a row compares with about two square roots of them.
+    The table of bounds is a constant, which Spark parses once and not for
+    every row."""
     step = max(1, int(len(bounds) ** 0.5))
     chunks = [bounds[i:i + step] for i in range(0, len(bounds), step)]
-    text = ";".join(",".join(map(str, chunk)) for chunk in chunks)
-    table = F.transform(F.split(F.lit(text), ";"), lambda c: F.split(c, ",").cast("array<bigint>"))
+    table = F.from_json(F.lit(json.dumps(chunks)), "array<array<bigint>>")
     chunk = F.size(F.filter(table, lambda c: F.get(c, F.lit(0)) <= key)) - 1
     inside = F.size(F.filter(F.get(table, chunk), lambda b: b <= key))
     return F.when(chunk < 0, 0).otherwise(chunk * step + inside)

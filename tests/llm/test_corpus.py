@@ -74,6 +74,16 @@ def test_blocks_do_not_change_the_next_text(docs):
     assert whole == cut
 
 
+def test_block_bounds_are_parsed_once(spark):
+    """Parsed for every row, they would cost the square of the documents."""
+    bounds = [-2**63, *range(0, 300, 3)]
+    keys = spark.range(-2, 302).union(spark.sql("SELECT -9223372036854775808L"))
+    found = keys.select("id", fingerprints._blocks_at_or_below(F.col("id"), bounds).alias("n"))
+    assert all(n == sum(b <= key for b in bounds) for key, n in found.collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter([[-9223372036854775808,0," in plan
+
+
 def test_secrets(spark, docs, rows):
     got = {r.doc_id: r for r in secrets.secret_report(docs).collect()}
     assert len(got) == len(rows)
