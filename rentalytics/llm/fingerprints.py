op1_document_fingerprints: split each text once

Symptom: on 0.51 GB, the stage that builds the fingerprints took 143 of 158 task seconds.
Evidence: in stack samples, splitting texts was 70% of the time. Every text was split twice, for its own tree and again as the next document of another one, beside the edited text.
Fix: a document's tree is built after the sort within its block and before the step to the next row, so the next document brings its tree along. Trees are neither shuffled nor sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 422 -> 284 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11658 -> 1802 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 131 -> 14 s, peak JVM execution memory of a task 102 -> 135 MB; with hot keys, at 0.6 GB of input CPU 258 -> 174 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -84,13 +84,15 @@ def _blocks_at_or_below(key: Column, bounds: list[int]) -> Column:
 
 def with_next_text(docs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each document with the text of the next one in descending order of
-    ``doc_id``; the last gets the first one's.  Columns: doc_id, text,
-    next_text.
+    ``doc_id``; the last gets the first one's.  Columns: doc_id, text, tree
+    (``tree``), next_text, next_tree.
 
     The ids' quantiles cut the order into blocks of about ``rows_per_block``
     rows, each sorted by itself; every text is shuffled once.  A block also
     receives the first document of the block after it.  Rows without an id
-    come last; rows with equal ids are ordered by their texts.
+    come last; rows with equal ids are ordered by their texts.  Trees are
+    built between the sort and the step to the next row, so that each text is
+    split once and no tree is shuffled or sorted.
     """
     key = F.coalesce("doc_id", F.lit(-2**63))
     n = docs.count() // rows_per_block + 1
@@ -117,9 +119,13 @@ def with_next_text(docs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Dat
                                    F.lit(True).alias("borrowed"))),
                   lambda p: p["block"].isNotNull())))
               .select("doc_id", "text", "key", "place.block", "place.borrowed"))
-    in_block = Window.partitionBy("block").orderBy("borrowed", F.desc("key"), "text")
-    return (placed.withColumn("next_text", F.lead("text").over(in_block))
-            .where(~F.col("borrowed")).select("doc_id", "text", "next_text"))
+    order = ("borrowed", F.desc("key"), "text")
+    in_block = Window.partitionBy("block").orderBy(*order)
+    return (placed.repartition("block").sortWithinPartitions("block", *order)
+            .withColumn("tree", tree(F.col("text")))
+            .withColumns({"next_text": F.lead("text").over(in_block),
+                          "next_tree": F.lead("tree").over(in_block)})
+            .where(~F.col("borrowed")).select("doc_id", "text", "tree", "next_text", "next_tree"))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -144,13 +150,12 @@ def compare_edited_texts(docs: DataFrame) -> DataFrame:
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     return (with_next_text(docs)
-            .select("doc_id", "text", "next_text", size.cast("long").alias("n_chars"),
+            .select("doc_id", "tree", "next_tree", size.cast("long").alias("n_chars"),
                     F.concat(F.substring("text", F.lit(1), size - half),
                              F.substring("next_text", F.lit(1), half)).alias("edited"))
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    tree(F.col("text")).alias("own_tree"),
-                    tree(F.col("edited")).alias("edited_tree"),
-                    tree(F.col("next_text")).alias("next_tree"))
+                    F.col("tree").alias("own_tree"), tree(F.col("edited")).alias("edited_tree"),
+                    "next_tree")
             .withColumn("own_nodes", paragraph_nodes(F.col("own_tree")))
             .withColumn("edited_nodes", paragraph_nodes(F.col("edited_tree")))
             .select("doc_id", "n_chars", "edited_sha256",

@@ -74,6 +74,35 @@ def test_blocks_do_not_change_the_next_text(docs):
     assert whole == cut
 
 
+def test_each_text_is_split_once(docs):
+    """The next document brings its tree along; only the edited text needs
+    another one.  Trees are neither shuffled nor sorted."""
+    plan = fingerprints.compare_edited_texts(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"{fingerprints.SENTENCE_END}, -1)") == 2
+    own = next(line for line in plan.splitlines() if fingerprints.SENTENCE_END in line and "text" in line
+               and "edited" not in line)
+    below = plan[plan.index(own) + len(own):].splitlines()
+    assert "Sort [block" in below[1] and "Exchange hashpartitioning(block" in below[2]
+
+
+def test_likeness_to_the_next_document_with_missing_and_repeated_ids(spark):
+    rows = [(5, "A b. C d.\n\nE."), (5, "A b. x\n"), (None, "C d.\n"), (None, None), (3, ""), (2, "A b. C d.\n"),
+            (None, "A b. C d.\n")]
+
+    def leaves(text):
+        return {leaf for section in re.split(fingerprints.SECTION_START, text or "")
+                for paragraph in re.split(fingerprints.PARAGRAPH_END, section)
+                for leaf in re.split(fingerprints.SENTENCE_END, paragraph)}
+
+    order = sorted(rows, key=lambda r: (-(r[0] or 0), r[1] or ""))
+    want = []
+    for (i, text), (_, after) in zip(order, order[1:] + order[:1]):
+        a, b = leaves(text), leaves(after)
+        want.append((i, len(text or ""), 2 * len(a & b) / (len(a) + len(b))))
+    got = fingerprints.compare_edited_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got.select("doc_id", "n_chars", "near_next").collect())
+
+
 def test_block_bounds_are_parsed_once(spark):
     """Parsed for every row, they would cost the square of the documents."""
     bounds = [-2**63, *range(0, 300, 3)]
