raw_data_audit: count and join rows after one shuffle, in tasks of a fixed size

Symptom: over 7.3 million calendar rows on 4 local cores with a 1 GB heap, the audit spilled 2,696 MB from memory (241 MB on disk). the profiler's executors have more memory for the same input and showed no spill before or after.
Evidence: the event log showed three spills of nearly the whole calendar: counting equal rows before the shuffle, counting them after it, and sorting them after a second shuffle for the join with the listings. Nearly all rows differ, so counting early saved little.
Fix: rows are dealt by listing and salt first, then counted and joined where they are. The number of partitions follows the number of rows, so a task's share does not grow with the table. Copies of one row still meet in one task, which merges them as they arrive and already wrote them out before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 719 s, shuffle 5.39 -> 2.36 GB, spill 0.61 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 919 -> 705 MB; at 6 GB of input CPU 3286 -> 3102 s, shuffle 32.61 -> 14.26 GB, spill 3.63 -> 0.00 GB, read 5.75 -> 6.00 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 691 -> 616 s, shuffle 4.95 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.02 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 839 -> 705 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.functions.parsing import digits_to_int, strict_iso_date
-from rentalytics.operators.layout import salted_join
+from rentalytics.operators.layout import deal, salted_join
 
 #: Checks of each raw table, in the order they are reported.
 CHECKS = {
@@ -20,6 +20,9 @@ CHECKS = {
     "reviews": ("invalid_date", "orphan", "repeated_row"),
 }
 
+#: Rows that one task groups and sorts, few enough for memory; reviews are long.
+ROWS_PER_TASK = {"calendar": 200_000, "reviews": 40_000}
+
 #: Money as the price parser expects it: whole digits with any commas, cents.
 PRICE_TEXT = r"\A\$,*[0-9][0-9,]*\.[0-9]{2}\z"
 
@@ -52,15 +55,20 @@ def audit_listings(listings: DataFrame) -> DataFrame:
                               "misread_price": misread_price()}, listings.columns)
 
 
-def _audit_facts(facts: DataFrame, listings: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _audit_facts(facts: DataFrame, listings: DataFrame, checks: dict[str, Column],
+                 rows_per_task: int) -> DataFrame:
     # Equal rows are counted before anything is joined, each copy failing
     # what its row fails and all but one of them as repeated.  The rows of a
-    # hot listing are dealt out by all their columns.
+    # hot listing are dealt out by all their columns.  Nearly all rows differ,
+    # so they are shuffled before they are counted, once for count and join,
+    # into as many tasks as keep each one's rows in memory.
     columns = facts.columns
     known = listings.where(F.col("space").isNotNull()).select(F.col("id").alias("listing_id"),
                                                               F.lit(True).alias("_known"))
-    counted = facts.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    rows = salted_join(counted, known, "listing_id", F.struct(*columns), "left")
+    tasks = facts.count() // rows_per_task + 1
+    dealt = deal(facts, F.struct(*columns)).repartition(tasks, "listing_id", "_salt")
+    counted = dealt.groupBy(*columns, "_salt").agg(F.count("*").alias("_copies"))
+    rows = salted_join(counted, known, "listing_id", None, "left", partitions=tasks)
     every = {"orphan": F.col("_known").isNull()}
     failed = {name: F.when(check, F.col("_copies")) for name, check in (checks | every).items()}
     return _failed(rows, failed | {"repeated_row": F.col("_copies") - 1}, columns)
@@ -71,9 +79,11 @@ def audit_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     equal rows, n - 1 fail as repeated."""
     return _audit_facts(calendar, listings, {"unknown_flag": unknown_flag("available"),
                                              "misread_price": misread_price(),
-                                             "invalid_date": strict_iso_date("date").isNull()})
+                                             "invalid_date": strict_iso_date("date").isNull()},
+                        ROWS_PER_TASK["calendar"])
 
 
 def audit_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Failed rows of the raw reviews, as for the calendar."""
-    return _audit_facts(reviews, listings, {"invalid_date": strict_iso_date("date").isNull()})
+    return _audit_facts(reviews, listings, {"invalid_date": strict_iso_date("date").isNull()},
+                        ROWS_PER_TASK["reviews"])

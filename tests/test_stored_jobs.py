@@ -4,11 +4,12 @@ that models and approximate answers keep."""
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from rentalytics.operators import price_model, segments, summaries
+from rentalytics.operators import audit, price_model, segments, summaries
 from rentalytics.plans import inputs, report_jobs, stored_jobs
 
 
@@ -43,6 +44,30 @@ def test_audit_of_clean_rows_reports_zeros(spark):
     assert len(report) == 11 and {r.failed_rows for r in report} == {0} == {r.total_rows - 1 for r in report}
 
 
+def test_audited_rows_are_shuffled_once_into_tasks_of_a_fixed_size(spark, monkeypatch):
+    """Counting rows before their shuffle, or shuffling them again for the
+    join, would hold nearly the whole table in memory once more."""
+    monkeypatch.setitem(audit.ROWS_PER_TASK, "calendar", 10)
+    rows = [(i % 3 or None, f"2024-01-{i % 28 + 1:02}", "t", "$1.00") for i in range(90)] + [(1, None, None, None)] * 5
+    calendar = spark.createDataFrame(rows, "listing_id long, date string, available string, price string")
+    listings = spark.createDataFrame([(1, "s"), (2, None)], "id long, space string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        failed = audit.audit_calendar(calendar, listings)
+        plan = failed._jdf.queryExecution().executedPlan().toString()
+        got = Counter(map(tuple, failed.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2 == plan.count(", 10), REPARTITION_BY_NUM")
+    want = Counter()
+    for row, n in Counter(rows).items():
+        want[("orphan", *row)] += n * (row[0] != 1)
+        want[("repeated_row", *row)] += n - 1
+        for check in ("unknown_flag", "invalid_date"):
+            want[(check, *row)] += n * (row[1] is None)
+    assert got == +want
+
+
 @pytest.mark.parametrize("text, misread", [
     ("$85.00", False), ("$1,250.00", False), ("$0.00", False), ("$85", True), ("85.00", True),
     ("$,.00", True), ("$85.00\n", True), ("$21474836.47", False), ("$21474836.48", True), ("", True)])
