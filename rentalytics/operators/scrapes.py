@@ -134,14 +134,22 @@ def apply_delivery(scrapes: DataFrame, stored: DataFrame | None = None) -> DataF
     The stored calendar has one row per listing and night, as its latest
     observation told, and ``change``, what the last delivery did to the night:
     ``new``, ``booked``, ``reopened``, ``repriced`` (open before and after) or
-    NULL.  Applying a delivery again changes no night."""
+    NULL.  Applying a delivery again changes no night.
+
+    Scrapes see the nights to come, and most stored nights are past.  Only
+    stored nights between the first and the last date delivered are joined;
+    the others stay as they are and are not shuffled."""
     state = F.struct("scraped_on", "observation_id", "available", "price")
     latest = scrapes.groupBy("listing_id", "date").agg(F.max(state).alias("seen"))
     if stored is None:
         nights = latest.withColumn("before", F.lit(None).cast(latest.schema["seen"].dataType))
     else:
-        nights = latest.join(stored.select("listing_id", "date", state.alias("before")),
-                             ["listing_id", "date"], "full")
+        first, last = (scrapes.agg(end("date")).scalar() for end in (F.min, F.max))
+        reached = F.coalesce(F.col("date").between(first, last), F.lit(False))
+        known = stored.select("listing_id", "date", state.alias("before"))
+        unseen = F.lit(None).cast(latest.schema["seen"].dataType)
+        nights = (latest.join(known.where(reached), ["listing_id", "date"], "full")
+                  .unionByName(known.where(~reached).withColumn("seen", unseen)))
     before, after = F.col("before"), F.col("after")
     was_open, is_open = (is_exactly(s["available"], "t") for s in (before, after))
     change = (F.when(before.isNull(), "new")
