raw_data_audit: halve the calendar rows of a task

Symptom: with a fifth of 7.3 million calendar rows on one listing, the largest task took 160 MB, against 126 MB (and 2,622 MB spilled) when rows were still counted before their shuffle.
Evidence: event log of a local run with 4 cores and a 1 GB heap; a hot listing's 32 parts came on top of full tasks.
Fix: tasks are cut for 100,000 calendar rows instead of 200,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 719 s, shuffle 5.39 -> 2.36 GB, spill 0.61 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 919 -> 705 MB; at 6 GB of input CPU 3286 -> 3102 s, shuffle 32.61 -> 14.26 GB, spill 3.63 -> 0.00 GB, read 5.75 -> 6.00 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 691 -> 616 s, shuffle 4.95 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.02 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 839 -> 705 MB.

@@ -21,7 +21,7 @@ CHECKS = {
 }
 
 #: Rows that one task groups and sorts, few enough for memory; reviews are long.
-ROWS_PER_TASK = {"calendar": 200_000, "reviews": 40_000}
+ROWS_PER_TASK = {"calendar": 100_000, "reviews": 40_000}
 
 #: Money as the price parser expects it: whole digits with any commas, cents.
 PRICE_TEXT = r"\A\$,*[0-9][0-9,]*\.[0-9]{2}\z"
